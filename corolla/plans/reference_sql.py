@@ -284,11 +284,17 @@ REQUEST_VECTOR_SQL = f"""WITH {_REQUESTS}
 SELECT request_id, CASE WHEN reason IS NULL THEN [x1, x2, x3, x4] END AS features, reason FROM checked"""
 
 REQUEST_FIRST_ARRIVAL_SQL = """
-SELECT request_id,
-  arg_min(client_id, received_at) AS client_id, arg_min(sent_at, received_at) AS sent_at,
-  arg_min(body, received_at) AS body, min(received_at) AS first_received_at,
-  max(received_at) AS last_received_at, count(*)::INTEGER AS deliveries
-FROM predict_requests GROUP BY request_id"""
+WITH first AS (
+  SELECT DISTINCT ON (request_id) request_id, client_id, sent_at, body, received_at
+  FROM predict_requests ORDER BY request_id, received_at
+),
+spans AS (
+  SELECT request_id, max(received_at) AS last_received_at, count(*)::INTEGER AS deliveries
+  FROM predict_requests GROUP BY request_id
+)
+SELECT f.request_id, f.client_id, f.sent_at, f.body, f.received_at AS first_received_at,
+       s.last_received_at, s.deliveries
+FROM first f JOIN spans s USING (request_id)"""
 
 TAGGED_REQUEST_SQL = """
 SELECT request_id, client_id, sent_at, received_at, body, 'test' AS tag FROM predict_requests"""

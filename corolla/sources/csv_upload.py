@@ -66,7 +66,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def bound_cells(data: DataFrame, names=REQUIRED_COLUMNS) -> list[Column]:
     """The cell under each header name, as text exactly as written."""
     return [
-        F.element_at(F.col("cells"), F.array_position(F.col("header"), F.lit(n)).cast("int")).alias(n)
+        F.try_element_at(F.col("cells"), F.array_position(F.col("header"), F.lit(n)).cast("int")).alias(n)
         for n in names
     ]
 
