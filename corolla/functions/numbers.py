@@ -22,7 +22,7 @@ def is_finite(c: Column) -> Column:
 def trimmed_number(text: Column, pattern: str = REQUEST_NUMBER) -> Column:
     """The double held by ``text`` once surrounding white space is removed, else null."""
     body = F.regexp_extract(text, r"^\s*(" + pattern + r")\s*$", 1)
-    return F.when(text.rlike(r"^\s*" + pattern + r"\s*$"), body.try_cast("double"))
+    return F.nullif(body, F.lit("")).try_cast("double")
 
 
 def exact_number(text: Column, pattern: str = CSV_NUMBER) -> Column:

@@ -132,6 +132,25 @@ def build_splits(sample: np.ndarray, depth: int) -> SpatialIndex:
     return SpatialIndex(depth, split_dim, split_val)
 
 
+def with_leaf(df: DataFrame, index: SpatialIndex, fcols: list[str]) -> DataFrame:
+    """Add the KD leaf of (fcols) as column ``leaf``, descending one tree level per projection.
+
+    Each level looks up its split dimension and value in literal arrays of
+    that level's nodes, so the descent runs inside whole-stage code
+    generation without a Python worker.
+    """
+    point = F.array(*[F.col(c) for c in fcols])
+    out = df.withColumn("leaf", F.lit(0))
+    for level in range(index.depth):
+        first = 1 << level
+        dims = F.array(*[F.lit(int(d)) for d in index.split_dim[first:2 * first]])
+        vals = F.array(*[F.lit(float(v)) for v in index.split_val[first:2 * first]])
+        d = F.get(dims, F.col("leaf"))
+        v = F.get(vals, F.col("leaf"))
+        out = out.withColumn("leaf", (F.col("leaf") * 2 + F.when(F.get(point, d) >= v, 1).otherwise(0)).cast("int"))
+    return out
+
+
 def _feature_cols(dim: int) -> list[str]:
     return [f"f{i}" for i in range(dim)]
 
@@ -317,13 +336,13 @@ def nearest_neighbours(
         t = t.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
     t = t.persist(StorageLevel.MEMORY_AND_DISK)
 
-    n_folded = t.count()
+    sizes = t.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
+    n_folded = int(sizes.n)
     if n_folded < k:
         t.unpersist()
         raise ValueError(f"k = {k} is above the number of training rows")
     if dim is None:
-        first = t.select(F.size("features").alias("d")).first()
-        dim = int(first.d)
+        dim = int(sizes.d)
     fcols = _feature_cols(dim)
 
     depth = 0
@@ -338,15 +357,8 @@ def nearest_neighbours(
     else:
         index = build_splits(np.zeros((0, dim)), 0)
 
-    def assign(batches):
-        for pdf in batches:
-            x = pdf[fcols].to_numpy(dtype=np.float64)
-            pdf["leaf"] = index.leaf_of(x).astype(np.int32)
-            yield pdf
-
     t_flat = t.select("tid", "tid2", "label", "tgrp", *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)])
-    t_schema = "tid long, tid2 long, label int, tgrp string, " + ", ".join(f"{c} double" for c in fcols) + ", leaf int"
-    t_leaf = t_flat.mapInPandas(assign, t_schema).persist(StorageLevel.MEMORY_AND_DISK)
+    t_leaf = with_leaf(t_flat, index, fcols).persist(StorageLevel.MEMORY_AND_DISK)
 
     boxes = t_leaf.groupBy("leaf").agg(
         *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fcols)],
@@ -368,8 +380,7 @@ def nearest_neighbours(
         (_group_key(F.col(query_group)) if group_rule else F.lit("n")).alias("qgrp"),
         *[F.col(query_features)[i].cast("double").alias(c) for i, c in enumerate(fcols)],
     )
-    q_schema = "qid long, qid2 long, qgrp string, " + ", ".join(f"{c} double" for c in fcols) + ", leaf int"
-    q_home = q_flat.mapInPandas(assign, q_schema).persist(StorageLevel.MEMORY_AND_DISK)
+    q_home = with_leaf(q_flat, index, fcols).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r.leaf: r["count"] for r in q_home.groupBy("leaf").count().collect()}
 
     schema = _candidate_schema(dim)

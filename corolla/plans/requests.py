@@ -16,7 +16,7 @@ from corolla.operators.knn import nearest_neighbours
 from corolla.plans.inputs import Inputs
 from corolla.plans.training import load_knn_model, save_knn_model
 from corolla.session import work_dir
-from corolla.sources.requests import earliest_rows, field_texts, is_json_object, request_reason_and_features
+from corolla.sources.requests import earliest_rows, field_texts, is_json_object, with_request_check
 
 REQUEST_COLUMNS = ["client_id", "sent_at", "body"]
 
@@ -28,8 +28,7 @@ def first_requests(requests: DataFrame) -> DataFrame:
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """First rows of the requests with their reject reason and, when valid, features."""
-    reason, features = request_reason_and_features(F.col("body"))
-    return first_requests(requests).select("*", reason.alias("reason"), features.alias("features"))
+    return with_request_check(first_requests(requests))
 
 
 def json_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,11 +146,9 @@ def daily_tag_export(
         )
     requests = requests.withColumn("run_date", F.to_date("received_at"))
     first = requests.groupBy("request_id", "run_date").agg(F.min(F.struct("received_at", "body")).alias("e"))
-    reason, features = request_reason_and_features(F.col("e.body"))
-    checked = first.select(
-        "request_id", "run_date", F.unix_date("run_date").alias("day_no"),
-        reason.alias("reason"), features.alias("features"),
-    )
+    checked = with_request_check(
+        first.select("request_id", "run_date", F.unix_date("run_date").alias("day_no"), F.col("e.body").alias("body"))
+    ).drop("body")
     valid = checked.where(F.col("reason").isNull()).select(
         F.col("request_id").alias("query_id"), "day_no", "features"
     )
@@ -187,11 +184,10 @@ def request_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client: delivered rows, distinct requests, rejected requests and share of all requests."""
     requests = Inputs(spark, base_dir).table("predict_requests")
-    reason, _ = request_reason_and_features(F.col("body"))
     per_request = requests.groupBy("request_id").agg(
         F.min(F.struct("received_at", "client_id", "body")).alias("e"), F.count(F.lit(1)).alias("rows")
     ).select("request_id", F.col("e.client_id").alias("client_id"), F.col("e.body").alias("body"), "rows")
-    per_request = per_request.withColumn("rejected", reason.isNotNull())
+    per_request = with_request_check(per_request).withColumn("rejected", F.col("reason").isNotNull())
     per_client = per_request.groupBy("client_id").agg(
         F.sum("rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_requests"),

@@ -45,49 +45,72 @@ def _parsed(body: Column, fields: list[str]) -> Column:
 def is_json_object(body: Column, parsed: Column | None = None) -> Column:
     """True when ``body`` is one well-formed JSON object.
 
-    ``parsed`` is the body's ``from_json`` struct when the caller has one, so
-    the body is read once.
+    Spark's JSON reader marks anything else (an array, a scalar, cut-off or
+    empty text, single quotes, bare NaN) as a corrupt record.  ``parsed`` is
+    the body's ``from_json`` struct when the caller has one, so the body is
+    read once.
     """
     if parsed is None:
         parsed = _parsed(body, ["_"])
-    return (
-        F.json_object_keys(body).isNotNull()
-        & parsed.isNotNull()
-        & parsed.getField("_corrupt").isNull()
-    )
+    return parsed.isNotNull() & parsed.getField("_corrupt").isNull()
 
 
 def request_reason_and_features(body: Column) -> tuple[Column, Column]:
-    """(reason, features) of a scoring request body.
-
-    reason is 'bad_json', 'missing_field' or 'bad_value' (the first that
-    applies) or null; features is the array<double> of the four values when
-    reason is null, else null.
-    """
+    """(reason, features) of a scoring request body as plain columns (see :func:`with_request_check`)."""
     keys = [k for k, _ in REQUEST_FIELDS]
     parsed = _parsed(body, keys)
-    texts = [parsed.getField(k) for k in keys]
-    values = [trimmed_number(t) for t in texts]
-    any_missing = None
-    all_good = None
-    for t, v in zip(texts, values):
-        m = t.isNull()
-        g = is_finite(v)
-        any_missing = m if any_missing is None else (any_missing | m)
-        all_good = g if all_good is None else (all_good & g)
+    values = [trimmed_number(parsed.getField(k)) for k in keys]
+    missing = [parsed.getField(k).isNull() for k in keys]
+    return _reason_and_features(is_json_object(body, parsed), missing, values)
+
+
+def _reason_and_features(is_object: Column, missing: list[Column], values: list[Column]) -> tuple[Column, Column]:
+    any_missing = missing[0]
+    for m in missing[1:]:
+        any_missing = any_missing | m
+    all_good = is_finite(values[0])
+    for v in values[1:]:
+        all_good = all_good & is_finite(v)
     reason = (
-        F.when(~is_json_object(body, parsed), F.lit("bad_json"))
+        F.when(~is_object, F.lit("bad_json"))
         .when(any_missing, F.lit("missing_field"))
         .when(~all_good, F.lit("bad_value"))
     )
-    features = F.when(reason.isNull(), F.array(*values))
-    return reason, features
+    return reason, F.when(reason.isNull(), F.array(*values))
 
 
 def with_request_check(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``reason`` and ``features`` columns for the scoring request in ``body``."""
-    reason, features = request_reason_and_features(F.col(body))
-    return df.withColumn("reason", reason).withColumn("features", features)
+    """Add ``reason`` and ``features`` for the scoring request in ``body``.
+
+    reason is 'bad_json', 'missing_field' or 'bad_value' (the first that
+    applies) or null; features is the array<double> of the four values when
+    reason is null.  The body is parsed once and each field matched once:
+    the steps are separate projections, which the optimizer keeps apart
+    rather than repeating the parse inside every branch.
+    """
+    keys = [k for k, _ in REQUEST_FIELDS]
+    cols = df.columns
+    step = df.select(*cols, _parsed(F.col(body), keys).alias("_parsed"))
+    step = step.select(
+        *cols,
+        (step["_parsed"].isNotNull() & step["_parsed"].getField("_corrupt").isNull()).alias("_object"),
+        *[step["_parsed"].getField(k).alias(f"_t{i}") for i, k in enumerate(keys)],
+    )
+    step = step.select(
+        *cols, "_object",
+        *[F.col(f"_t{i}").isNull().alias(f"_m{i}") for i in range(len(keys))],
+        *[trimmed_number(F.col(f"_t{i}")).alias(f"_v{i}") for i in range(len(keys))],
+    )
+    reason, features = _reason_and_features(
+        F.col("_object"),
+        [F.col(f"_m{i}") for i in range(len(keys))],
+        [F.col(f"_v{i}") for i in range(len(keys))],
+    )
+    step = step.select(*cols, *[F.col(f"_v{i}") for i in range(len(keys))], reason.alias("reason"))
+    return step.select(
+        *cols, "reason",
+        F.when(F.col("reason").isNull(), F.array(*[F.col(f"_v{i}") for i in range(len(keys))])).alias("features"),
+    )
 
 
 def train_request_check(body: Column, default_c: float = 1.0) -> tuple[Column, Column]:
