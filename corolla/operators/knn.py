@@ -360,10 +360,13 @@ def nearest_neighbours(
     t_flat = t.select("tid", "tid2", "label", "tgrp", *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)])
     t_leaf = with_leaf(t_flat, index, fcols).persist(StorageLevel.MEMORY_AND_DISK)
 
-    boxes = t_leaf.groupBy("leaf").agg(
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fcols)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fcols)],
-    ).collect()
+    if depth == 0:
+        boxes = []
+    else:
+        boxes = t_leaf.groupBy("leaf").agg(
+            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fcols)],
+            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fcols)],
+        ).collect()
     leaf_lo = np.full((index.n_leaves, dim), np.inf)
     leaf_hi = np.full((index.n_leaves, dim), -np.inf)
     leaf_filled = np.zeros(index.n_leaves, dtype=bool)
@@ -393,7 +396,10 @@ def nearest_neighbours(
     )
     candidates = phase1.where(F.col("kind") == 0)
     routes = phase1.where(F.col("kind") == 1).select("qid", "qid2", "qgrp", *fcols, "leaf")
-    route_counts = {r.leaf: r["count"] for r in routes.groupBy("leaf").count().collect()}
+    if depth == 0:
+        route_counts = {}
+    else:
+        route_counts = {r.leaf: r["count"] for r in routes.groupBy("leaf").count().collect()}
     if route_counts:
         q2, t2 = _salted(spark, routes, t_leaf, _salts(route_counts))
         phase2 = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corolla.functions.validation import labelled_rows
 from corolla.functions.vocabulary import Vocabulary, load_vocabulary
-from corolla.session import ship_package
+from corolla.session import ship_package, spread
 from corolla.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ class Inputs:
         ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return spread(read_table(self.spark, self.base_dir, name))
 
     @cached_property
     def vocab(self) -> Vocabulary:

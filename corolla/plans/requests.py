@@ -118,8 +118,9 @@ def json_results(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out = scored.where(F.col("reason").isNull()).select(
         "request_id", F.to_json(class_result(inputs.vocab, F.col("predicted"))).alias("json")
     )
-    out.write.mode("overwrite").json(out_dir or work_dir(spark, "json-results"))
-    return out
+    target = out_dir or work_dir(spark, "json-results")
+    out.write.mode("overwrite").json(target)
+    return spark.read.schema("request_id bigint, json string").json(target)
 
 
 def daily_tag_export(
@@ -162,8 +163,10 @@ def daily_tag_export(
         F.lit(tag_value).alias(tag_field),
     )
     target = dest or work_dir(spark, "daily-export")
+    # Each task writes its own files per day (no shuffle onto one task per day); dynamic
+    # overwrite replaces only the days present in this run.
     (
-        out.repartition("run_date").write.mode("overwrite")
+        out.sortWithinPartitions("run_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date").parquet(target)
     )

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app: str = "corolla") -> SparkSession:
@@ -25,6 +25,19 @@ def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores over all of them.
+
+    A small file is often one Parquet row group, hence one task; the per-row
+    parsing and partial aggregation that follow then run on one core.  Large
+    tables already have enough partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -56,17 +69,22 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``corolla`` package importable by Python workers of this session.
+    """Make the ``corolla`` package importable by the Python workers of a local session.
 
-    Jobs that run pandas functions on executors need the package there; this
-    zips the installed package once per SparkContext and adds it with
-    ``addPyFile``, which Spark distributes to every executor.
+    Jobs that run pandas functions on executors need the package there.  In
+    local mode this zips the package once per SparkContext and adds it with
+    ``addPyFile``; on a cluster the package is expected to be submitted with
+    ``--py-files`` or installed on the nodes.
     """
     import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    if not sc.master.startswith("local"):
+        # On a cluster the package is shipped at submit time (--py-files) or installed on the nodes.
+        _SHIPPED.add(id(sc))
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
     out_dir = tempfile.mkdtemp(prefix="corolla-pkg-")
