@@ -13,8 +13,9 @@ decoding gives the text back exactly.
 
 from __future__ import annotations
 
+import math
 import re
-from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corolla.llm.arrow import map_batches
-from corolla.llm.rolling import mix
+from corolla.llm.rolling import Prefixes, mix
 
 #: No piece spans two of these units: a word with the spaces before it, or one line break.
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
@@ -40,7 +41,7 @@ class Vocabulary:
         size = model.get_piece_size()
         text = [model.id_to_piece(i) for i in range(size)]
         self.bytes = [b""] * size
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, np.int32)
         plain = []
         for i, piece in enumerate(text):
             if model.is_byte(i):
@@ -52,116 +53,139 @@ class Vocabulary:
         if any(b"\n" in self.bytes[i] or b" " in self.bytes[i].lstrip(b" ") for i in plain):
             raise ValueError("the vocabulary has pieces that span words")
         plain.sort(key=lambda i: -model.get_score(i))
-        #: (id, weight) of every piece, and None for what only begins one
+        #: (id, log weight) of every piece, and None for what only begins one
         self.known: dict[bytes, tuple[int, float] | None] = {}
         for rank, i in enumerate(plain):
             piece = self.bytes[i]
             for n in range(1, len(piece)):
                 self.known.setdefault(piece[:n], None)
-            # the factor per byte is common to all ways to cut a word; it keeps long products in range
-            self.known[piece] = i, (rank + 100.0) ** -smoothing * 30.0 ** len(piece)
+            self.known[piece] = i, -smoothing * math.log(rank + 100.0)
+        # the same by hash
+        entries = list(self.known)
+        ends = np.cumsum(np.fromiter(map(len, entries), np.int64))
+        begins = np.append(0, ends[:-1])
+        hashes = Prefixes(np.frombuffer(b"".join(entries), np.uint8)).of(begins, ends)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([-1 if k is None else k[0] for k in self.known.values()], np.int32)[order]
+        self.weights = np.array([0.0 if k is None else k[1] for k in self.known.values()])[order]
 
 
-class Lattices(dict):
-    """The number of each unit's last node, and the backward choices of all nodes end to end in flat arrays.
+@lru_cache(maxsize=2)
+def vocabulary(model_file: str, smoothing: float = 1.0) -> Vocabulary:
+    """One copy for all tasks of a worker."""
+    return Vocabulary(model_file, smoothing)
 
-    A unit's nodes are its positions from the first byte's end on, in order.
+
+class Lattices:
+    """Lattices of the units seen so far: at each byte's end, the pieces that may end there and their shares.
+
+    Nodes are numbered through all units, and their choices lie in the same order;
+    ``bounds`` holds the summed shares of a node's choices up to each.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.vocabulary = vocabulary
         self.clear()
 
     def clear(self) -> None:
-        super().clear()
-        self.choice_ends, self.pieces, self.lengths = array("d"), array("i"), array("i")
+        #: each unit's last node
+        self.last: dict[bytes, int] = {}
         self.nodes = 0
-
-    def __missing__(self, unit: bytes) -> int:
-        node = self[unit] = self._add(unit)
-        return node
-
-    def _add(self, unit: bytes) -> int:
-        known, size = self.vocabulary.known, len(unit)
-        arriving: list[list | None] = [None] * (size + 1)
-        total = [1.0] + [0.0] * size
-        for start in range(size):
-            if start:
-                ways, here = arriving[start], 0.0
-                if ways is None:
-                    # inside a character; such a node is never drawn
-                    self.choice_ends.append(self.nodes + 1.0)
-                    self.pieces.append(0)
-                    self.lengths.append(1)
-                    self.nodes += 1
-                    continue
-                here = self._close(ways)
-                total[start] = here
-                if not 1e-100 < here < 1e100:
-                    # only ratios matter from here on: bring all open sums back into range
-                    for later in arriving[start + 1 :  start + 200]:
-                        for way in later or ():
-                            way[0] /= here
-                    total[start] = 1.0
-            self._leave(unit, start, total[start], arriving, known)
-        self._close(arriving[size])
-        return self.nodes - 1
-
-    def _leave(self, unit: bytes, start: int, weight: float, arriving: list, known: dict) -> None:
-        first = unit[start]
-        width = 1 if first < 128 else 2 if first < 224 else 3 if first < 240 else 4
-        if width == 1 or 192 <= first:
-            end, size, single = start + 1, len(unit), False
-            while end <= size and (piece := unit[start:end]) in known:
-                if found := known[piece]:
-                    single = single or end - start == width
-                    (arriving[end] or self._open(arriving, end)).append([weight * found[1], found[0], end - start])
-                end += 1
-            if single:
-                return
-            # a character without a piece: one byte piece after another
-            ids = self.vocabulary.byte_ids
-            for i in range(start, start + width):
-                (arriving[i + 1] or self._open(arriving, i + 1)).append([weight * 1e-6, ids[unit[i]], 1])
-
-    @staticmethod
-    def _open(arriving: list, end: int) -> list:
-        arriving[end] = []
-        return arriving[end]
-
-    def _close(self, ways: list) -> float:
-        """Add a node with its choices; their upper bounds lie between the node's number and the next."""
-        total = sum(w[0] for w in ways)
-        reached = 0.0
-        for weight, piece, length in ways:
-            reached += weight / total
-            self.choice_ends.append(self.nodes + min(reached, 1.0))
-            self.pieces.append(piece)
-            self.lengths.append(length)
-        self.choice_ends[-1] = self.nodes + 1.0
-        self.nodes += 1
-        return total
+        self.bounds, self.pieces, self.lengths = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        #: each node's first choice
+        self.first = np.zeros(0, np.int64)
+
+    def add(self, units: set[bytes]) -> None:
+        """Build the lattices of new units together."""
+        new = [u for u in units if u not in self.last]
+        if not new:
+            return
+        sizes = np.fromiter(map(len, new), np.int64, len(new))
+        data, unit_end = np.frombuffer(b"".join(new), np.uint8), np.cumsum(sizes)
+        unit_begin = np.repeat(unit_end - sizes, sizes)
+        start, length, piece, weight = self._choices(data, np.repeat(unit_end, sizes), unit_begin)
+        last = start + length - 1
+        depth = last - unit_begin[start]
+        order = np.lexsort((last, depth))
+        start, length, piece, weight, last, depth = (x[order] for x in (start, length, piece, weight, last, depth))
+
+        # forward: all units advance together, one byte at a time
+        reached, share = np.zeros(len(data)), np.empty(len(last))  # reached: log weight of all ways up to and with a byte
+        levels = np.flatnonzero(np.append(True, depth[1:] != depth[:-1]))
+        for low, high in zip(levels, np.append(levels[1:], len(depth)), strict=True):
+            begin, here = start[low:high], last[low:high]
+            ways = weight[low:high] + np.where(begin == unit_begin[begin], 0.0, reached[begin - 1])
+            first = np.flatnonzero(np.append(True, here[1:] != here[:-1]))
+            count = np.diff(np.append(first, len(here)))
+            most = np.maximum.reduceat(ways, first)
+            reached[here[first]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, count)), first))
+            share[low:high] = np.exp(ways - reached[here])
+
+        order = np.argsort(last, kind="stable")
+        last, share = last[order], share[order]
+        first = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
+        count = np.diff(np.append(first, len(last)))
+        summed = np.cumsum(share)
+        summed -= np.repeat(summed[first] - share[first], count)
+        summed[first + count - 1] = 1.0
+        first_choice = np.zeros(len(data), np.int64)
+        first_choice[last[first]] = len(self.bounds) + first
+        self.first = np.append(self.first, first_choice)
+        self.bounds = np.append(self.bounds, np.minimum(summed, 1.0))
+        self.pieces = np.append(self.pieces, piece[order])
+        self.lengths = np.append(self.lengths, length[order].astype(np.int32))
+        self.last.update(zip(new, (self.nodes + unit_end - 1).tolist(), strict=True))
+        self.nodes += len(data)
+
+    def _choices(self, data: np.ndarray, unit_end: np.ndarray, unit_begin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece that occurs in the units: its first byte, length, id and log weight."""
+        known, hashes = self.vocabulary, Prefixes(data)
+        place = np.arange(len(data))
+        starts_character = ((data & 0xC0) != 0x80) | (place == unit_begin)
+        following = np.append(np.flatnonzero(starts_character), len(data))
+        width = np.repeat(np.diff(following), np.diff(following))  # of the character that holds each byte
+        spelled = np.zeros(len(data), bool)
+        found, at, length = [], np.flatnonzero(starts_character), 1
+        while len(at):
+            entry = np.searchsorted(known.hashes, key := hashes.of(at, at + length))
+            entry = np.minimum(entry, len(known.hashes) - 1)
+            begins = known.hashes[entry] == key
+            at, entry = at[begins], entry[begins]
+            whole = known.ids[entry] >= 0
+            found.append((at[whole], np.full(whole.sum(), length), known.ids[entry[whole]], known.weights[entry[whole]]))
+            spelled[at[whole & (width[at] == length)]] = True
+            length += 1
+            at = at[at + length <= unit_end[at]]
+        # a character without a piece: one byte piece after another
+        character = following[:-1][np.cumsum(starts_character) - 1]
+        single = np.flatnonzero(~spelled[character])
+        found.append((single, np.ones(len(single), int), known.byte_ids[data[single]], np.full(len(single), -12.0)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def sample(lattices: Lattices, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sampled piece ids of all texts end to end, and where each text's begin."""
     units = [UNIT.findall(b" " + t) if t else [] for t in texts]
     sizes = np.fromiter(map(len, units), np.int64, len(units))
-    place = np.fromiter(map(lattices.__getitem__, chain.from_iterable(units)), np.int64, sizes.sum())
+    lattices.add(set(chain.from_iterable(units)))
+    place = np.fromiter(map(lattices.last.__getitem__, chain.from_iterable(units)), np.int64, sizes.sum())
     left = np.fromiter(map(len, chain.from_iterable(units)), np.int64, len(place))
-    ends, pieces, lengths = map(np.asarray, (lattices.choice_ends, lattices.pieces, lattices.lengths))
     within = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     draw = mix(np.repeat(seeds, sizes) ^ mix(within.astype(np.uint64)))
     drawn, active, steps = [], np.arange(len(place)), np.zeros(len(place), np.int32)
     while len(active):
         draw[active] = mix(draw[active] + np.uint64(0x9E3779B97F4A7C15))
         chance = (draw[active] >> np.uint64(11)).astype(float) / 2**53
-        choice = np.searchsorted(ends, place[active] + chance, "right")
-        drawn.append((active, pieces[choice]))
+        choice = lattices.first[place[active]]
+        later = np.flatnonzero(lattices.bounds[choice] <= chance)
+        while len(later):
+            choice[later] += 1
+            later = later[lattices.bounds[choice[later]] <= chance[later]]
+        drawn.append((active, lattices.pieces[choice]))
         steps[active] += 1
-        place[active] -= lengths[choice]
-        left[active] -= lengths[choice]
+        place[active] -= lattices.lengths[choice]
+        left[active] -= lattices.lengths[choice]
         active = active[left[active] > 0]
     after = np.cumsum(steps, dtype=np.int64)
     ids = np.empty(after[-1] if len(after) else 0, np.int32)
@@ -185,15 +209,15 @@ def encode(
 
     def run(batch: pa.RecordBatch) -> dict:
         if not held:
-            held["all"] = Lattices(Vocabulary(model_file, smoothing))
+            held["all"] = Lattices(vocabulary(model_file, smoothing))
         lattices, parts = held["all"], []
         column = batch.column(text_column)
         texts = column.cast(pa.binary()).fill_null(b"")
-        for begin in range(0, len(texts), 2000):
-            if len(lattices) > KEPT_UNITS:
+        for begin in range(0, len(texts), 500):
+            if len(lattices.last) > KEPT_UNITS:
                 lattices.clear()
-            part = texts.slice(begin, 2000).to_pylist()
-            seeds = batch.column("_seed").slice(begin, 2000).to_numpy().view(np.uint64)
+            part = texts.slice(begin, 500).to_pylist()
+            seeds = batch.column("_seed").slice(begin, 500).to_numpy().view(np.uint64)
             ids, at = sample(lattices, part, seeds)
             parts.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids)))
         pieces = pa.concat_arrays(parts)
@@ -208,12 +232,10 @@ def decode(df: DataFrame, model_file: str, pieces_column: str = "pieces", output
     """``df`` with the text that the piece ids spell; null for null."""
     df = df.drop(output)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    held: dict[str, np.ndarray] = {}
 
     def run(batch: pa.RecordBatch) -> dict:
-        if not held:
-            held["bytes"] = np.array(Vocabulary(model_file, 1.0).bytes, object)
-        texts = [None if ids is None else b"".join(held["bytes"][ids])[1:].decode()
+        spelling = np.array(vocabulary(model_file).bytes, object)
+        texts = [None if ids is None else b"".join(spelling[ids])[1:].decode()
                  for ids in (row.values.to_numpy() if row.is_valid else None for row in batch.column(pieces_column))]
         return {c: batch.column(c) for c in batch.schema.names} | {output: texts}
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -58,11 +60,9 @@ def test_sampled_segmentations_follow_their_weights():
         for k in range(1, len(rest) + 1):
             if found := vocab.known.get(rest[:k]):
                 for ids, weight in ways(rest[k:]):
-                    yield (found[0], *ids), weight * found[1]
+                    yield (found[0], *ids), weight * math.exp(found[1])
 
     weights = dict(ways(word))
-    import numpy as np
-
     ids, at = pieces.sample(pieces.Lattices(vocab), [word[1:]] * n, np.arange(n, dtype=np.uint64))
     drawn = Counter(tuple(ids[a:b]) for a, b in zip(at, at[1:], strict=False))
     assert set(drawn) <= set(weights)
