@@ -97,7 +97,11 @@ def _cut_spans(width: int):
         ends = np.cumsum(length)
         if len(ends) == 0:
             return None
-        flat = data[np.arange(ends[-1]) + np.repeat(start - ends + length, length)]
+        flat = np.empty(ends[-1], np.uint8)
+        for i in range(0, len(ends), 10_000):  # an index per byte is eight times the text
+            part = slice(i, i + 10_000)
+            begin, end = ends[i] - length[i], ends[part][-1]
+            flat[begin:end] = data[np.arange(begin, end) + np.repeat((start - ends + length)[part], length[part])]
         offsets = np.concatenate([[0], ends]).astype(np.int64)
         span = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
         keys = batch.column("row_key").to_numpy()[owner]
@@ -256,15 +260,16 @@ def remove_repeats(
         F.xxhash64(id_column, text_column).alias("row_key"), F.struct(*others).alias("row"),
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("body"))
     runs = map_batches(texts.where(F.length("body") >= width).select("row_key", "body"), _find_runs(width), RUN)
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # counts are written before they are joined, so that Spark can split the runs of a frequent anchor
+    again = saved(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     runs = saved(runs.join(again, "anchor"), "runs")
 
-    contents = runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "windows", "lead")).alias("run"))
+    contents = saved(runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "windows", "lead")).alias("run")), "contents")
     copied = runs.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
     marks = [copied.select("row_key", "start", "windows")]
 
-    held = contents.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
+    held = saved(contents.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1"), "disputed")
     disputed = contents.join(held, "anchor").select("anchor", "runs", "copies", "run.*")
     marks.append(
         _spans(texts, disputed.where(F.col("runs") <= group_limit), width)
