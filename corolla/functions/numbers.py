@@ -27,7 +27,7 @@ def trimmed_number(text: Column, pattern: str = REQUEST_NUMBER) -> Column:
 
 def exact_number(text: Column, pattern: str = CSV_NUMBER) -> Column:
     """The double written as ``text`` with no surrounding characters, else null."""
-    return F.when(text.rlike("^" + pattern + "$"), text.try_cast("double"))
+    return F.when(text.rlike("^" + pattern + r"\z"), text.try_cast("double"))
 
 
 def percent_of_counts(hits: Column, total: Column) -> Column:

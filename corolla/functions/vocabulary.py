@@ -11,9 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A vocabulary is a short list of classes; anything longer is a data error.
-MAX_CLASSES = 10_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -42,9 +39,7 @@ class Vocabulary:
 
 def load_vocabulary(classes: DataFrame) -> Vocabulary:
     """Read the vocabulary table (class_index, label, display_name) into its fixed order."""
-    rows = classes.select("class_index", "label", "display_name").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError("class vocabulary is larger than %d entries" % MAX_CLASSES)
+    rows = classes.select("class_index", "label", "display_name").collect()
     if not rows:
         raise ValueError("class vocabulary is empty")
     rows = sorted(rows, key=lambda r: r.class_index)

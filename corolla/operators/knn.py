@@ -7,7 +7,7 @@ never forms a cross product:
 1. Training rows are folded per distinct vector (and group), keeping only the
    ``k`` lowest keys of each vector, so a vector repeated a billion times
    costs ``k`` rows.  The fold is a map-side partial aggregate.
-2. A bounded sample of the folded vectors fixes a KD split of space into
+2. A sample of the folded vectors, some per leaf, fixes a KD split of space into
    ``2**depth`` leaves of about ``leaf_size`` vectors each; the exact bounding
    box of every leaf is then aggregated from the data (one row per leaf).
 3. Phase one: every query meets the training rows of the leaf it falls in
@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 from corolla.session import checkpoint_root, ship_package
 
 LEAF_SIZE = 1024
-MAX_DEPTH = 16
-SAMPLE_ROWS = 100_000
+#: Sampled vectors per leaf, so that leaves stay even however many there are.
+SAMPLE_PER_LEAF = 64
 MAX_GROUP_QUERIES = 25_000
 BLOCK_CELLS = 2_000_000
 _SCALE = 1e9  # distances are compared after rounding to nine decimals
@@ -55,6 +55,7 @@ class SpatialIndex:
     lo: np.ndarray | None = None
     hi: np.ndarray | None = None
     filled: np.ndarray | None = None
+    count: np.ndarray | None = None
 
     @property
     def n_leaves(self) -> int:
@@ -68,20 +69,40 @@ class SpatialIndex:
             node = 2 * node + (x[rows, d] >= self.split_val[node]).astype(np.int64)
         return node - self.n_leaves
 
-    def with_boxes(self, leaf_lo: np.ndarray, leaf_hi: np.ndarray, leaf_filled: np.ndarray) -> "SpatialIndex":
+    def with_boxes(self, leaf_lo: np.ndarray, leaf_hi: np.ndarray, leaf_count: np.ndarray) -> "SpatialIndex":
         p = self.n_leaves
         dim = leaf_lo.shape[1]
         lo = np.full((2 * p, dim), np.inf)
         hi = np.full((2 * p, dim), -np.inf)
-        filled = np.zeros(2 * p, dtype=bool)
+        count = np.zeros(2 * p, dtype=np.int64)
         lo[p:] = leaf_lo
         hi[p:] = leaf_hi
-        filled[p:] = leaf_filled
-        for node in range(p - 1, 0, -1):
-            lo[node] = np.minimum(lo[2 * node], lo[2 * node + 1])
-            hi[node] = np.maximum(hi[2 * node], hi[2 * node + 1])
-            filled[node] = filled[2 * node] | filled[2 * node + 1]
-        return SpatialIndex(self.depth, self.split_dim, self.split_val, lo, hi, filled)
+        count[p:] = leaf_count
+        while p > 1:  # one level of the tree at a time
+            p //= 2
+            children, node = slice(2 * p, 4 * p), slice(p, 2 * p)
+            lo[node] = lo[children].reshape(p, 2, dim).min(axis=1)
+            hi[node] = hi[children].reshape(p, 2, dim).max(axis=1)
+            count[node] = count[children].reshape(p, 2).sum(axis=1)
+        return SpatialIndex(self.depth, self.split_dim, self.split_val, lo, hi, count > 0, count)
+
+    def reach(self, x: np.ndarray, leaf: int, k: int) -> np.ndarray:
+        """Squared radius around each query in ``leaf`` that surely holds ``k`` rows.
+
+        Among the leaves around the query's own that together hold some times
+        ``k`` rows, it takes in whole leaves, nearest far corner first.
+        """
+        node, height = leaf + self.n_leaves, 0
+        while node > 1 and self.count[node] < 16 * k:
+            node, height = node // 2, height + 1
+        near = np.arange(node << height, (node + 1) << height)
+        near = near[self.filled[near]]
+        lo, hi, count = self.lo[near], self.hi[near], self.count[near]
+        far = (np.maximum(np.abs(x[:, None] - lo), np.abs(hi - x[:, None])) ** 2).sum(axis=2)
+        order = np.argsort(far, axis=1)
+        enough = (np.cumsum(count[order], axis=1) >= k).argmax(axis=1)
+        rows = np.arange(len(x))
+        return far[rows, order[rows, enough]]
 
     def leaves_near(self, x: np.ndarray, r2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query position, leaf) whose box lies within squared radius ``r2`` of the query."""
@@ -132,23 +153,14 @@ def build_splits(sample: np.ndarray, depth: int) -> SpatialIndex:
     return SpatialIndex(depth, split_dim, split_val)
 
 
-def with_leaf(df: DataFrame, index: SpatialIndex, fcols: list[str]) -> DataFrame:
-    """Add the KD leaf of (fcols) as column ``leaf``, descending one tree level per projection.
+def with_leaf(df: DataFrame, tree, fcols: list[str]) -> DataFrame:
+    """Add the KD leaf of (fcols) as column ``leaf``; ``tree`` is the broadcast index, so the plan does not grow with it."""
 
-    Each level looks up its split dimension and value in literal arrays of
-    that level's nodes, so the descent runs inside whole-stage code
-    generation without a Python worker.
-    """
-    point = F.array(*[F.col(c) for c in fcols])
-    out = df.withColumn("leaf", F.lit(0))
-    for level in range(index.depth):
-        first = 1 << level
-        dims = F.array(*[F.lit(int(d)) for d in index.split_dim[first:2 * first]])
-        vals = F.array(*[F.lit(float(v)) for v in index.split_val[first:2 * first]])
-        d = F.get(dims, F.col("leaf"))
-        v = F.get(vals, F.col("leaf"))
-        out = out.withColumn("leaf", (F.col("leaf") * 2 + F.when(F.get(point, d) >= v, 1).otherwise(0)).cast("int"))
-    return out
+    @F.pandas_udf("int")
+    def leaf(points: pd.DataFrame) -> pd.Series:
+        return pd.Series(tree.value.leaf_of(points.to_numpy(dtype=np.float64)).astype(np.int32))
+
+    return df.withColumn("leaf", leaf(F.struct(*fcols)))
 
 
 def _feature_cols(dim: int) -> list[str]:
@@ -228,6 +240,9 @@ def _local_search(index: SpatialIndex, k: int, dim: int, rule: str | None, route
             need = np.ones(len(q), dtype=bool) if not approximate else ~np.isfinite(r2)
             if need.any():
                 sub = np.nonzero(need)[0]
+                if rule is None:
+                    short = sub[~np.isfinite(r2[sub])]
+                    r2[short] = index.reach(Q[short], home, k)
                 radius = r2[sub] * (1 + 1e-12) + 1e-9
                 step = max(1, BLOCK_CELLS // max(1, index.n_leaves))
                 for s in range(0, len(sub), step):
@@ -346,10 +361,10 @@ def nearest_neighbours(
     fcols = _feature_cols(dim)
 
     depth = 0
-    while (n_folded >> depth) > leaf_size and depth < MAX_DEPTH:
+    while (n_folded >> depth) > leaf_size:
         depth += 1
     if depth > 0:
-        fraction = min(1.0, SAMPLE_ROWS / n_folded)
+        fraction = min(1.0, (SAMPLE_PER_LEAF << depth) / n_folded)
         sample_pdf = t.sample(fraction=fraction, seed=17).select(
             *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)]
         ).toPandas()
@@ -358,7 +373,8 @@ def nearest_neighbours(
         index = build_splits(np.zeros((0, dim)), 0)
 
     t_flat = t.select("tid", "tid2", "label", "tgrp", *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)])
-    t_leaf = with_leaf(t_flat, index, fcols).persist(StorageLevel.MEMORY_AND_DISK)
+    tree = spark.sparkContext.broadcast(index)
+    t_leaf = with_leaf(t_flat, tree, fcols).persist(StorageLevel.MEMORY_AND_DISK)
 
     if depth == 0:
         boxes = []
@@ -366,15 +382,16 @@ def nearest_neighbours(
         boxes = t_leaf.groupBy("leaf").agg(
             *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fcols)],
             *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fcols)],
+            F.count(F.lit(1)).alias("n"),
         ).collect()
     leaf_lo = np.full((index.n_leaves, dim), np.inf)
     leaf_hi = np.full((index.n_leaves, dim), -np.inf)
-    leaf_filled = np.zeros(index.n_leaves, dtype=bool)
+    leaf_count = np.zeros(index.n_leaves, dtype=np.int64)
     for row in boxes:
         leaf_lo[row.leaf] = [row[f"lo{i}"] for i in range(dim)]
         leaf_hi[row.leaf] = [row[f"hi{i}"] for i in range(dim)]
-        leaf_filled[row.leaf] = True
-    index = index.with_boxes(leaf_lo, leaf_hi, leaf_filled)
+        leaf_count[row.leaf] = row.n
+    index = index.with_boxes(leaf_lo, leaf_hi, leaf_count)
     t.unpersist()
 
     q_flat = queries.select(
@@ -383,7 +400,7 @@ def nearest_neighbours(
         (_group_key(F.col(query_group)) if group_rule else F.lit("n")).alias("qgrp"),
         *[F.col(query_features)[i].cast("double").alias(c) for i, c in enumerate(fcols)],
     )
-    q_home = with_leaf(q_flat, index, fcols).persist(StorageLevel.MEMORY_AND_DISK)
+    q_home = with_leaf(q_flat, tree, fcols).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r.leaf: r["count"] for r in q_home.groupBy("leaf").count().collect()}
 
     schema = _candidate_schema(dim)

@@ -7,6 +7,8 @@ stored model.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,10 @@ def daily_tag_export(
     """Score one day's requests, tag them, and overwrite that day's partition of ``dest``.
 
     Without ``run_date`` every day present is exported, each into its own
-    partition; a rerun for the same day replaces only that day.
+    partition; a rerun for the same day replaces only that day.  A request
+    counts once per day, so one retried past midnight is in both days.
     """
+    run_date = str(date.fromisoformat(str(run_date))) if run_date is not None else None
     inputs = Inputs(spark, base_dir)
     requests = inputs.table("predict_requests")
     if run_date is not None:
@@ -163,19 +167,44 @@ def daily_tag_export(
         F.lit(tag_value).alias(tag_field),
     )
     target = dest or work_dir(spark, "daily-export")
-    # Each task writes its own files per day (no shuffle onto one task per day); dynamic
-    # overwrite replaces only the days present in this run.
-    (
-        out.sortWithinPartitions("run_date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date").parquet(target)
-    )
-    written = spark.read.parquet(target)
+    if run_date is not None:
+        # The day's own folder is replaced even when no request is left for it.
+        out.drop("run_date").write.mode("overwrite").parquet(f"{target}/run_date={run_date}")
+    else:
+        # Each task writes its own files per day (no shuffle onto one task per day); dynamic
+        # overwrite replaces only the days present in this run.
+        (
+            out.sortWithinPartitions("run_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date").parquet(target)
+        )
+    schema = f"request_id bigint, status string, predicted string, `{tag_field}` string, run_date date"
+    written = spark.read.schema(schema).parquet(target)
     if run_date is not None:
         written = written.where(F.col("run_date") == F.lit(run_date).cast("date"))
     return written.select("request_id", "run_date", "status", "predicted", tag_field)
 
 
+def request_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client and day, the spread of seconds between a request's sent_at and its first arrival.
+
+    Finds senders that deliver late or whose clock runs ahead (negative delays).
+    """
+    requests = Inputs(spark, base_dir).table("predict_requests")
+    first = requests.groupBy("request_id").agg(F.min(F.struct("received_at", "client_id", "sent_at")).alias("e")).select("e.*")
+    delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) / 1e6
+    return first.select("client_id", F.to_date("received_at").alias("day"), delay.alias("delay")).groupBy(
+        "client_id", "day"
+    ).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("delay").isNull()).alias("n_unstamped"),
+        F.count_if(F.col("delay") < 0).alias("n_ahead"),
+        F.min("delay").alias("min_delay"),
+        F.median("delay").alias("median_delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
 def request_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected distinct requests per client and reason."""
     checked = checked_requests(Inputs(spark, base_dir).table("predict_requests"))

@@ -38,21 +38,28 @@ _STRICT = {
 
 
 def _parsed(body: Column, fields: list[str]) -> Column:
-    schema = ", ".join(f"`{f}` string" for f in fields) + ", _corrupt string"
-    return F.from_json(body, schema, _STRICT)
+    """The fields of a body that is one JSON object and nothing else; null for any other body.
+
+    Spark's reader stops after the first JSON value.  So the body is read as a
+    member of an object with another member after it, which is only found if
+    nothing follows the body's own value, and it must be one element of an array.
+    """
+    schema = "body struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">, rest boolean, _corrupt string"
+    outer = F.from_json(F.concat(F.lit('{"body": '), body, F.lit(', "rest": true}')), schema, _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(outer.getField("_corrupt").isNull() & outer.getField("rest") & alone, outer.getField("body"))
 
 
 def is_json_object(body: Column, parsed: Column | None = None) -> Column:
-    """True when ``body`` is one well-formed JSON object.
+    """True when ``body`` is one well-formed JSON object and nothing else.
 
-    Spark's JSON reader marks anything else (an array, a scalar, cut-off or
-    empty text, single quotes, bare NaN) as a corrupt record.  ``parsed`` is
-    the body's ``from_json`` struct when the caller has one, so the body is
-    read once.
+    An array, a scalar, cut-off or empty text, text after the object, single
+    quotes and a bare NaN are not.  ``parsed`` is the body's parsed struct when
+    the caller has one, so the body is read once.
     """
     if parsed is None:
         parsed = _parsed(body, ["_"])
-    return parsed.isNotNull() & parsed.getField("_corrupt").isNull()
+    return parsed.isNotNull()
 
 
 def request_reason_and_features(body: Column) -> tuple[Column, Column]:
@@ -93,7 +100,7 @@ def with_request_check(df: DataFrame, body: str = "body") -> DataFrame:
     step = df.select(*cols, _parsed(F.col(body), keys).alias("_parsed"))
     step = step.select(
         *cols,
-        (step["_parsed"].isNotNull() & step["_parsed"].getField("_corrupt").isNull()).alias("_object"),
+        step["_parsed"].isNotNull().alias("_object"),
         *[step["_parsed"].getField(k).alias(f"_t{i}") for i, k in enumerate(keys)],
     )
     step = step.select(

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from corolla.operators import knn
+from corolla.plans import neighbours
 
 
 def _frames(spark, train, queries):
@@ -44,7 +45,7 @@ def _random_case(seed, n=1500, m=300):
     return train, queries
 
 
-@pytest.mark.parametrize("k,rule,leaf", [(1, None, 64), (4, None, 50), (1, "same", 80), (3, "other", 64), (1, None, 10**6)])
+@pytest.mark.parametrize("k,rule,leaf", [(1, None, 64), (4, None, 50), (1, "same", 80), (3, "other", 64), (1, None, 10**6), (9, None, 4), (1, None, 1)])
 def test_matches_brute_force(spark, k, rule, leaf):
     train, queries = _random_case(k * 10 + (rule == "same"))
     t, q = _frames(spark, train, queries)
@@ -56,6 +57,23 @@ def test_matches_brute_force(spark, k, rule, leaf):
     assert got == _brute(train, queries, k, rule)
 
 
+def test_a_query_in_a_small_leaf_does_not_visit_all_leaves():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(20_000, 4))
+    index = knn.build_splits(points, 12)
+    leaf = index.leaf_of(points)
+    counts = np.bincount(leaf, minlength=index.n_leaves)
+    low, high = np.full((index.n_leaves, 4), np.inf), np.full((index.n_leaves, 4), -np.inf)
+    np.minimum.at(low, leaf, points)
+    np.maximum.at(high, leaf, points)
+    index = index.with_boxes(low, high, counts)
+    query = np.zeros((1, 4))
+    home = int(index.leaf_of(query)[0])
+    radius = index.reach(query, home, 20)
+    assert ((points ** 2).sum(1) <= radius[0]).sum() >= 20
+    assert len(index.leaves_near(query, radius)[1]) < index.n_leaves / 4
+
+
 def test_ties_table(spark):
     # The tie cases of the original service's test notes: ids, 2-D points and labels a=0, b=1, c=2.
     train = {"specimen_id": [1, 2, 3, 4, 5, 6], "label": [0, 0, 1, 1, 2, 2],
@@ -99,3 +117,11 @@ def test_approximate_search_is_mostly_exact(spark):
     same = sum(abs(exact[k] - approx[k]) <= 1e-9 * max(1.0, exact[k]) for k in exact)
     assert same >= 0.8 * len(exact)
     assert all(approx[k] >= exact[k] - 1e-12 for k in exact)
+
+
+def test_sweep_by_site_adds_up_to_the_sweep(spark, small):
+    whole = {r.k: (r.n, r.n_correct) for r in neighbours.knn_k_sweep(spark, small).collect()}
+    sites = neighbours.knn_k_sweep_by_site(spark, small).collect()
+    for k, counts in whole.items():
+        assert counts == (sum(r.n for r in sites if r.k == k), sum(r.n_correct for r in sites if r.k == k))
+    assert len({(r.site, r.k) for r in sites}) == len(sites) > len(whole)
