@@ -14,14 +14,24 @@ from pyspark.sql.types import StructType
 from corolla.session import ship_package
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch; it returns columns by name (or None for no rows)."""
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, most_rows: int | None = None
+) -> DataFrame:
+    """Apply ``function`` to every Arrow batch; it returns columns by name (or None for no rows).
+
+    With ``most_rows``, larger batches are passed on in parts, which bounds what a
+    worker holds where results are larger than texts.
+    """
     ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (columns := function(batch)) is not None:
+        parts = (
+            batch.slice(begin, most_rows) for batch in batches
+            for begin in range(0, batch.num_rows, most_rows or batch.num_rows)
+        )
+        for batch in parts:
+            if (columns := function(batch)) is not None:
                 yield pa.RecordBatch.from_arrays(
                     [as_array(columns[f.name], f.type) for f in arrow_schema], schema=arrow_schema
                 )

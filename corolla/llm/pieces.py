@@ -30,7 +30,9 @@ from corolla.llm.rolling import Prefixes, mix
 #: No piece spans two of these units: a word with the spaces before it, or one line break.
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
 #: Units whose lattices a worker keeps for later texts.
-KEPT_UNITS = 200_000
+KEPT_UNITS = 150_000
+#: Texts that a worker encodes or decodes together.
+TEXTS_AT_ONCE = 500
 
 
 class Vocabulary:
@@ -38,25 +40,21 @@ class Vocabulary:
 
     def __init__(self, model_file: str, smoothing: float):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        size = model.get_piece_size()
-        text = [model.id_to_piece(i) for i in range(size)]
-        self.bytes = [b""] * size
+        spelled = spellings(model_file)
         self.byte_ids = np.zeros(256, np.int32)
         plain = []
-        for i, piece in enumerate(text):
+        for i, piece in enumerate(spelled):
             if model.is_byte(i):
-                self.bytes[i] = bytes([int(piece[3:-1], 16)])
-                self.byte_ids[self.bytes[i][0]] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.bytes[i] = piece.replace("▁", " ").encode()
+                self.byte_ids[piece[0]] = i
+            elif piece:
                 plain.append(i)
-        if any(b"\n" in self.bytes[i] or b" " in self.bytes[i].lstrip(b" ") for i in plain):
+        if any(b"\n" in spelled[i] or b" " in spelled[i].lstrip(b" ") for i in plain):
             raise ValueError("the vocabulary has pieces that span words")
         plain.sort(key=lambda i: -model.get_score(i))
         #: (id, log weight) of every piece, and None for what only begins one
         self.known: dict[bytes, tuple[int, float] | None] = {}
         for rank, i in enumerate(plain):
-            piece = self.bytes[i]
+            piece = spelled[i]
             for n in range(1, len(piece)):
                 self.known.setdefault(piece[:n], None)
             self.known[piece] = i, -smoothing * math.log(rank + 100.0)
@@ -71,6 +69,20 @@ class Vocabulary:
         self.weights = np.array([0.0 if k is None else k[1] for k in self.known.values()])[order]
 
 
+@lru_cache(maxsize=2)
+def spellings(model_file: str) -> np.ndarray:
+    """The bytes that each piece id stands for; none for control pieces."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    found = np.full(model.get_piece_size(), b"", object)
+    for i in range(len(found)):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            found[i] = bytes([int(piece[3:-1], 16)])
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            found[i] = piece.replace("▁", " ").encode()
+    return found
+
+
 @lru_cache(maxsize=2)
 def vocabulary(model_file: str, smoothing: float = 1.0) -> Vocabulary:
     """One copy for all tasks of a worker."""
@@ -210,22 +222,18 @@ def encode(
     def run(batch: pa.RecordBatch) -> dict:
         if not held:
             held["all"] = Lattices(vocabulary(model_file, smoothing))
-        lattices, parts = held["all"], []
+        lattices = held["all"]
+        if len(lattices.last) > KEPT_UNITS:
+            lattices.clear()
         column = batch.column(text_column)
-        texts = column.cast(pa.binary()).fill_null(b"")
-        for begin in range(0, len(texts), 500):
-            if len(lattices.last) > KEPT_UNITS:
-                lattices.clear()
-            part = texts.slice(begin, 500).to_pylist()
-            seeds = batch.column("_seed").slice(begin, 500).to_numpy().view(np.uint64)
-            ids, at = sample(lattices, part, seeds)
-            parts.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids)))
-        pieces = pa.concat_arrays(parts)
+        texts = column.cast(pa.binary()).fill_null(b"").to_pylist()
+        ids, at = sample(lattices, texts, batch.column("_seed").to_numpy().view(np.uint64))
+        pieces = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))
         if column.null_count:
             pieces = pa.compute.if_else(column.is_null(), pa.scalar(None, pieces.type), pieces)
         return {c: batch.column(c) for c in batch.schema.names if c != "_seed"} | {"pieces": pieces}
 
-    return map_batches(docs, run, f"{schema}, pieces array<int>")
+    return map_batches(docs, run, f"{schema}, pieces array<int>", TEXTS_AT_ONCE)
 
 
 def decode(df: DataFrame, model_file: str, pieces_column: str = "pieces", output: str = "decoded") -> DataFrame:
@@ -234,9 +242,9 @@ def decode(df: DataFrame, model_file: str, pieces_column: str = "pieces", output
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
     def run(batch: pa.RecordBatch) -> dict:
-        spelling = np.array(vocabulary(model_file).bytes, object)
+        spelling = spellings(model_file)
         texts = [None if ids is None else b"".join(spelling[ids])[1:].decode()
                  for ids in (row.values.to_numpy() if row.is_valid else None for row in batch.column(pieces_column))]
         return {c: batch.column(c) for c in batch.schema.names} | {output: texts}
 
-    return map_batches(df, run, f"{schema}, `{output}` string")
+    return map_batches(df, run, f"{schema}, `{output}` string", TEXTS_AT_ONCE)
