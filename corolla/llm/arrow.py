@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +16,18 @@ from corolla.session import ship_package
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, most_rows: int | None = None
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, most_bytes: int | None = None
 ) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns by name (or None for no rows).
 
-    With ``most_rows``, larger batches are passed on in parts, which bounds what a
-    worker holds where results are larger than texts.
+    With ``most_bytes``, larger batches are passed on in parts, which bounds what a
+    worker holds where results or working memory are larger than texts.
     """
     ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            batch.slice(begin, most_rows) for batch in batches
-            for begin in range(0, batch.num_rows, most_rows or batch.num_rows)
-        )
-        for batch in parts:
+        for batch in chain.from_iterable(in_parts(batch, most_bytes) for batch in batches):
             if (columns := function(batch)) is not None:
                 yield pa.RecordBatch.from_arrays(
                     [as_array(columns[f.name], f.type) for f in arrow_schema], schema=arrow_schema
@@ -39,6 +36,16 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def in_parts(batch: pa.RecordBatch, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    """The batch, halved until each part has up to ``most_bytes`` or one row."""
+    if most_bytes is None or batch.num_rows < 2 or batch.nbytes <= most_bytes:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from in_parts(batch.slice(0, half), most_bytes)
+        yield from in_parts(batch.slice(half), most_bytes)
+
+
 def as_array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ from corolla.llm.rolling import Prefixes, mix
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
 #: Units whose lattices a worker keeps for later texts.
 KEPT_UNITS = 150_000
-#: Texts that a worker encodes or decodes together.
-TEXTS_AT_ONCE = 500
+#: Leading bits of a hash that lead to its place in the vocabulary.
+BUCKET_BITS = 20
+#: Size of the texts or pieces that a worker encodes or decodes together.
+BYTES_AT_ONCE = 1_500_000
 
 
 class Vocabulary:
@@ -64,9 +67,22 @@ class Vocabulary:
         begins = np.append(0, ends[:-1])
         hashes = Prefixes(np.frombuffer(b"".join(entries), np.uint8)).of(begins, ends)
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
         self.ids = np.array([-1 if k is None else k[0] for k in self.known.values()], np.int32)[order]
         self.weights = np.array([0.0 if k is None else k[1] for k in self.known.values()])[order]
+        #: the first entry whose hash begins with each value of the leading bits, or is higher
+        leading = np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
+        self.buckets = np.searchsorted(self.hashes, leading).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to a piece or the beginning of one, and the entries of those."""
+        entry = self.buckets[hashes >> np.uint64(64 - BUCKET_BITS)]
+        early = np.flatnonzero(self.hashes[entry] < hashes)
+        while len(early):
+            entry[early] += 1
+            early = early[self.hashes[entry[early]] < hashes[early]]
+        known = np.flatnonzero((self.hashes[entry] == hashes) & (entry < len(self.ids)))
+        return known, entry[known]
 
 
 @lru_cache(maxsize=2)
@@ -118,24 +134,32 @@ class Lattices:
         unit_begin = np.repeat(unit_end - sizes, sizes)
         start, length, piece, weight = self._choices(data, np.repeat(unit_end, sizes), unit_begin)
         last = start + length - 1
-        depth = last - unit_begin[start]
-        order = np.lexsort((last, depth))
-        start, length, piece, weight, last, depth = (x[order] for x in (start, length, piece, weight, last, depth))
+        order = np.argsort(last, kind="stable")
+        start, length, piece, weight, last = (x[order] for x in (start, length, piece, weight, last))
 
         # forward: all units advance together, one byte at a time
-        reached, share = np.zeros(len(data)), np.empty(len(last))  # reached: log weight of all ways up to and with a byte
-        levels = np.flatnonzero(np.append(True, depth[1:] != depth[:-1]))
-        for low, high in zip(levels, np.append(levels[1:], len(depth)), strict=True):
-            begin, here = start[low:high], last[low:high]
-            ways = weight[low:high] + np.where(begin == unit_begin[begin], 0.0, reached[begin - 1])
-            first = np.flatnonzero(np.append(True, here[1:] != here[:-1]))
-            count = np.diff(np.append(first, len(here)))
+        depth = last - unit_begin[start]
+        deepest = int(depth.max())
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(deepest)), kind="stable")  # small numbers sort fastest
+        begins, ends, weights = start[by_depth], last[by_depth], weight[by_depth]
+        # log weight of all ways up to and with each byte, after one place for where a unit begins
+        reached, shares = np.zeros(len(data) + 1), np.empty(len(last))
+        before = np.where(begins == unit_begin[begins], 0, begins)
+        first_way = np.append(True, ends[1:] != ends[:-1])
+        high = 0
+        for size in np.bincount(depth).tolist():
+            low, high = high, high + size
+            ways = weights[low:high] + reached[before[low:high]]
+            first = np.flatnonzero(first_way[low:high])
+            node = np.cumsum(first_way[low:high]) - 1
             most = np.maximum.reduceat(ways, first)
-            reached[here[first]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, count)), first))
-            share[low:high] = np.exp(ways - reached[here])
+            ways = np.exp(ways - most[node])
+            total = np.add.reduceat(ways, first)
+            reached[ends[low:high][first] + 1] = most + np.log(total)
+            shares[low:high] = ways / total[node]
 
-        order = np.argsort(last, kind="stable")
-        last, share = last[order], share[order]
+        share = np.empty(len(last))
+        share[by_depth] = shares
         first = np.flatnonzero(np.append(True, last[1:] != last[:-1]))
         count = np.diff(np.append(first, len(last)))
         summed = np.cumsum(share)
@@ -145,8 +169,8 @@ class Lattices:
         first_choice[last[first]] = len(self.bounds) + first
         self.first = np.append(self.first, first_choice)
         self.bounds = np.append(self.bounds, np.minimum(summed, 1.0))
-        self.pieces = np.append(self.pieces, piece[order])
-        self.lengths = np.append(self.lengths, length[order].astype(np.int32))
+        self.pieces = np.append(self.pieces, piece)
+        self.lengths = np.append(self.lengths, length.astype(np.int32))
         self.last.update(zip(new, (self.nodes + unit_end - 1).tolist(), strict=True))
         self.nodes += len(data)
 
@@ -160,10 +184,8 @@ class Lattices:
         spelled = np.zeros(len(data), bool)
         found, at, length = [], np.flatnonzero(starts_character), 1
         while len(at):
-            entry = np.searchsorted(known.hashes, key := hashes.of(at, at + length))
-            entry = np.minimum(entry, len(known.hashes) - 1)
-            begins = known.hashes[entry] == key
-            at, entry = at[begins], entry[begins]
+            begins, entry = known.find(hashes.of(at, at + length))
+            at = at[begins]
             whole = known.ids[entry] >= 0
             found.append((at[whole], np.full(whole.sum(), length), known.ids[entry[whole]], known.weights[entry[whole]]))
             spelled[at[whole & (width[at] == length)]] = True
@@ -207,15 +229,17 @@ def sample(lattices: Lattices, texts: list[bytes], seeds: np.ndarray) -> tuple[n
 
 
 def encode(
-    docs: DataFrame, model_file: str, keys: list[str], text_column: str = "text", smoothing: float = 1.0, seed: int = 0
+    docs: DataFrame, model_file: str, keys: list[str], text_column: str = "text", smoothing: float = 1.0, seed: int = 0,
+    check: bool = False,
 ) -> DataFrame:
     """``docs`` with ``pieces``, one sampled segmentation of each whole text as piece ids.
 
     ``model_file`` must be readable on every worker.  Rows with equal keys and texts get equal
     pieces.  An empty text has no pieces, a null text null.  A higher ``smoothing`` favours frequent
-    pieces more.  A column named pieces is replaced.
+    pieces more.  With ``check``, each text's pieces are decoded again, and ``lossless`` tells whether
+    that gives the text back.  Columns named like the new ones are replaced.
     """
-    docs = docs.drop("pieces").withColumn("_seed", F.xxhash64(F.lit(seed), *keys))
+    docs = docs.drop("pieces", "lossless").withColumn("_seed", F.xxhash64(F.lit(seed), *keys))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "_seed")
     held: dict[str, Lattices] = {}
 
@@ -231,9 +255,20 @@ def encode(
         pieces = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))
         if column.null_count:
             pieces = pa.compute.if_else(column.is_null(), pa.scalar(None, pieces.type), pieces)
-        return {c: batch.column(c) for c in batch.schema.names if c != "_seed"} | {"pieces": pieces}
+        result = {c: batch.column(c) for c in batch.schema.names if c != "_seed"} | {"pieces": pieces}
+        if check:
+            decoded = spell(ids, at, spellings(model_file))
+            result["lossless"] = [a == b for a, b in zip(texts, decoded, strict=True)]
+        return result
+
+    return map_batches(
+        docs, run, f"{schema}, pieces array<int>" + ", lossless boolean" * check, BYTES_AT_ONCE)
+
 
-    return map_batches(docs, run, f"{schema}, pieces array<int>", TEXTS_AT_ONCE)
+def spell(ids: np.ndarray, at: np.ndarray, spelling: np.ndarray) -> Iterator[bytes]:
+    """What the piece ids between each two of the bounds ``at`` spell, without the space put before it."""
+    for begin, end in pairwise(at.tolist()):
+        yield b"".join(spelling[ids[begin:end]])[1:]
 
 
 def decode(df: DataFrame, model_file: str, pieces_column: str = "pieces", output: str = "decoded") -> DataFrame:
@@ -243,8 +278,11 @@ def decode(df: DataFrame, model_file: str, pieces_column: str = "pieces", output
 
     def run(batch: pa.RecordBatch) -> dict:
         spelling = spellings(model_file)
-        texts = [None if ids is None else b"".join(spelling[ids])[1:].decode()
-                 for ids in (row.values.to_numpy() if row.is_valid else None for row in batch.column(pieces_column))]
+        rows = batch.column(pieces_column)
+        at = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
+        texts = pa.array(spell(rows.flatten().to_numpy(), at, spelling), pa.binary()).cast(pa.string())
+        if rows.null_count:
+            texts = pa.compute.if_else(rows.is_null(), pa.scalar(None, pa.string()), texts)
         return {c: batch.column(c) for c in batch.schema.names} | {output: texts}
 
-    return map_batches(df, run, f"{schema}, `{output}` string", TEXTS_AT_ONCE)
+    return map_batches(df, run, f"{schema}, `{output}` string", BYTES_AT_ONCE)

@@ -76,11 +76,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """One sampled segmentation of each document, and whether decoding gives the text back."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    model = tokenizer_path("piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(docs, model, ["doc_id"]), model)
-    return decoded.select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    coded = pieces.encode(docs, tokenizer_path("piece_bpe_32k.model"), ["doc_id"], check=True)
+    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "lossless")
 
 
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:

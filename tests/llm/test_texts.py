@@ -42,8 +42,8 @@ def test_pieces_decode_to_the_text_and_repeat(spark, texts):
     model = vocabulary("piece_bpe_32k.model")
     first = {r.doc_id: r for r in pieces.decode(pieces.encode(texts, model, ["doc_id"]), model).collect()}
     assert all(r.decoded == r.text for r in first.values())
-    again = pieces.encode(texts.coalesce(1), model, ["doc_id"]).collect()
-    assert all(first[r.doc_id].pieces == r.pieces for r in again)
+    again = pieces.encode(texts.coalesce(1), model, ["doc_id"], check=True).collect()
+    assert all(first[r.doc_id].pieces == r.pieces and r.lossless for r in again)
     other = pieces.encode(texts, model, ["doc_id"], seed=1).collect()
     assert any(first[r.doc_id].pieces != r.pieces for r in other)
     library = sentencepiece.SentencePieceProcessor(model_file=model)
