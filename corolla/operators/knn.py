@@ -32,6 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -295,6 +296,21 @@ def _group_key(c) -> F.Column:
     return F.when(c.isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), c.cast("string")))
 
 
+@dataclass(frozen=True)
+class IndexedTraining:
+    """Folded training rows with their leaf, kept for any number of searches for up to ``k`` neighbours."""
+
+    rows: DataFrame
+    index: SpatialIndex
+    tree: Broadcast
+    dim: int
+    k: int
+    group_rule: str | None
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
 def nearest_neighbours(
     train: DataFrame,
     queries: DataFrame,
@@ -324,6 +340,32 @@ def nearest_neighbours(
     Returns (qid, qid2, rank, tid, tid2, label, sq_distance, distance): rank 1..k,
     sq_distance rounded to nine decimals, distance the exact Euclidean one.
     """
+    indexed = index_training(
+        train, k, train_id=train_id, train_id2=train_id2, label=label, features=features,
+        train_group=train_group, group_rule=group_rule, leaf_size=leaf_size, dim=dim,
+    )
+    result = search(
+        indexed, queries, query_id=query_id, query_id2=query_id2, query_features=query_features,
+        query_group=query_group, approximate=approximate,
+    )
+    indexed.release()
+    return result
+
+
+def index_training(
+    train: DataFrame,
+    k: int = 1,
+    *,
+    train_id: str = "specimen_id",
+    train_id2: str | None = None,
+    label: str = "label",
+    features: str = "features",
+    train_group: str | None = None,
+    group_rule: str | None = None,
+    leaf_size: int = LEAF_SIZE,
+    dim: int | None = None,
+) -> IndexedTraining:
+    """Lay out training rows for :func:`search`; parameters as for :func:`nearest_neighbours`."""
     if k < 1:
         raise ValueError("k must be at least 1")
     if group_rule not in (None, "same", "other"):
@@ -393,7 +435,23 @@ def nearest_neighbours(
         leaf_count[row.leaf] = row.n
     index = index.with_boxes(leaf_lo, leaf_hi, leaf_count)
     t.unpersist()
+    return IndexedTraining(t_leaf, index, tree, dim, k, group_rule)
 
+
+def search(
+    indexed: IndexedTraining,
+    queries: DataFrame,
+    *,
+    query_id: str = "query_id",
+    query_id2: str | None = None,
+    query_features: str = "features",
+    query_group: str | None = None,
+    approximate: bool = False,
+) -> DataFrame:
+    """The nearest indexed training rows of every query, as :func:`nearest_neighbours` returns them."""
+    t_leaf, index, tree = indexed.rows, indexed.index, indexed.tree
+    dim, k, group_rule = indexed.dim, indexed.k, indexed.group_rule
+    spark, depth, fcols = t_leaf.sparkSession, index.depth, _feature_cols(dim)
     q_flat = queries.select(
         F.col(query_id).cast("long").alias("qid"),
         (F.col(query_id2).cast("long") if query_id2 else F.lit(0).cast("long")).alias("qid2"),
@@ -444,5 +502,4 @@ def nearest_neighbours(
     result = result.checkpoint(eager=True)
     phase1.unpersist()
     q_home.unpersist()
-    t_leaf.unpersist()
     return result

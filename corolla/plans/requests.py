@@ -29,8 +29,14 @@ def first_requests(requests: DataFrame) -> DataFrame:
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
-    """First rows of the requests with their reject reason and, when valid, features."""
-    return with_request_check(first_requests(requests))
+    """First rows of the requests with their reject reason, or their features when valid.
+
+    Bodies are parsed before rows meet by id, so that only those of rejected
+    requests travel along, as ``rejected_body``.
+    """
+    checked = with_request_check(requests).withColumn("rejected_body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    return earliest_rows(
+        checked, "request_id", "received_at", ["client_id", "sent_at", "reason", "features", "rejected_body"])
 
 
 def json_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def json_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_cast(spark: SparkSession, base_dir: str, reject_dir: str | None = None) -> DataFrame:
     """Each request's measurement vector, or null and the reason it is rejected; rejects go to a reject table."""
-    checked = checked_requests(Inputs(spark, base_dir).table("predict_requests"))
+    checked = checked_requests(Inputs(spark, base_dir).table("predict_requests")).checkpoint(eager=True)
     write_rejects(checked, reject_dir or work_dir(spark, "request-rejects"))
     return checked.select("request_id", "features", "reason")
 
@@ -55,7 +61,7 @@ def request_cast(spark: SparkSession, base_dir: str, reject_dir: str | None = No
 def write_rejects(checked: DataFrame, target: str) -> None:
     """Write rejected requests (id, client, reason, body) to ``target``, replacing it."""
     checked.where(F.col("reason").isNotNull()).select(
-        "request_id", "client_id", "received_at", "reason", "body"
+        "request_id", "client_id", "received_at", "reason", F.col("rejected_body").alias("body")
     ).write.mode("overwrite").parquet(target)
 
 
@@ -80,6 +86,7 @@ def tag_records(spark: SparkSession, base_dir: str, tag_field: str = "tag", tag_
 
 def score_requests(inputs: Inputs, checked: DataFrame, model_rows: DataFrame) -> DataFrame:
     """checked requests + predicted class index (null when rejected) from the 1-NN model rows."""
+    checked = checked.checkpoint(eager=True)
     valid = checked.where(F.col("reason").isNull()).select(F.col("request_id").alias("query_id"), "features")
     neighbours = nearest_neighbours(model_rows, valid, 1)
     pred = neighbours.select(F.col("qid").alias("request_id"), F.col("label").alias("predicted"))
@@ -149,11 +156,11 @@ def daily_tag_export(
             (F.col("received_at") >= day.cast("timestamp_ntz"))
             & (F.col("received_at") < F.date_add(day, 1).cast("timestamp_ntz"))
         )
-    requests = requests.withColumn("run_date", F.to_date("received_at"))
-    first = requests.groupBy("request_id", "run_date").agg(F.min(F.struct("received_at", "body")).alias("e"))
-    checked = with_request_check(
-        first.select("request_id", "run_date", F.unix_date("run_date").alias("day_no"), F.col("e.body").alias("body"))
-    ).drop("body")
+    checked = with_request_check(requests.select("request_id", "received_at", "body"))
+    first = checked.groupBy("request_id", F.to_date("received_at").alias("run_date")).agg(
+        F.min(F.struct("received_at", "reason", "features")).alias("e"))
+    checked = first.select(
+        "request_id", "run_date", F.unix_date("run_date").alias("day_no"), "e.reason", "e.features").checkpoint(eager=True)
     valid = checked.where(F.col("reason").isNull()).select(
         F.col("request_id").alias("query_id"), "day_no", "features"
     )
@@ -216,16 +223,17 @@ def request_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client: delivered rows, distinct requests, rejected requests and share of all requests."""
     requests = Inputs(spark, base_dir).table("predict_requests")
-    per_request = requests.groupBy("request_id").agg(
-        F.min(F.struct("received_at", "client_id", "body")).alias("e"), F.count(F.lit(1)).alias("rows")
-    ).select("request_id", F.col("e.client_id").alias("client_id"), F.col("e.body").alias("body"), "rows")
-    per_request = with_request_check(per_request).withColumn("rejected", F.col("reason").isNotNull())
+    checked = with_request_check(requests.select("request_id", "received_at", "client_id", "body"))
+    per_request = checked.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "client_id", F.col("reason").isNotNull().alias("rejected"))).alias("e"),
+        F.count(F.lit(1)).alias("rows"),
+    ).select("request_id", "e.client_id", "e.rejected", "rows")
     per_client = per_request.groupBy("client_id").agg(
         F.sum("rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if("rejected").alias("n_rejected"),
     )
-    total = per_request.count()
+    total = requests.select("request_id").distinct().count()
     return per_client.select(
         "client_id", "n_rows", "n_requests", "n_rejected",
         percent_of_counts(F.col("n_requests"), F.lit(total)).alias("share"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corolla.functions.numbers import percent_of_counts
 from corolla.operators.knn import nearest_neighbours
+from corolla.operators.self_match import training_hits
 from corolla.plans.inputs import Inputs
 from corolla.session import work_dir
 from corolla.sources.csv_upload import (
@@ -62,18 +63,7 @@ def csv_train_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
         f"{out}/invalid_lines"
     )
     valid = checked.where(F.col("reason").isNull())
-    neighbours = nearest_neighbours(
-        valid, valid.withColumnRenamed("file_id", "query_id"), 1,
-        train_id="line_no", query_id2="line_no", train_group="file_id", query_group="query_id", group_rule="same",
-    )
-    hits = valid.join(
-        neighbours.select(F.col("qid").alias("file_id"), F.col("qid2").cast("int").alias("line_no"),
-                          F.col("label").alias("predicted")),
-        ["file_id", "line_no"],
-    ).groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_valid"),
-        F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
-    )
+    hits = training_hits(valid, "line_no", "file_id").withColumnRenamed("n", "n_valid")
     status = _file_status(files)
     joined = status.join(hits, "file_id", "left")
     n_valid = F.coalesce(F.col("n_valid"), F.lit(0)).cast("int")
