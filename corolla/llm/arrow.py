@@ -15,13 +15,16 @@ from pyspark.sql.types import StructType
 from corolla.session import ship_package
 
 
+#: Arrow data handed to a function at a time; working memory is often many times the text.
+PART_BYTES = 4_000_000
+
+
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, most_bytes: int | None = None
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, most_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns by name (or None for no rows).
 
-    With ``most_bytes``, larger batches are passed on in parts, which bounds what a
-    worker holds where results or working memory are larger than texts.
+    Batches over ``most_bytes`` are passed on in parts, which bounds what a worker holds.
     """
     ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -36,9 +39,9 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def in_parts(batch: pa.RecordBatch, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+def in_parts(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batch, halved until each part has up to ``most_bytes`` or one row."""
-    if most_bytes is None or batch.num_rows < 2 or batch.nbytes <= most_bytes:
+    if batch.num_rows < 2 or batch.nbytes <= most_bytes:
         yield batch
     else:
         half = batch.num_rows // 2

@@ -57,8 +57,8 @@ def text_costs(models: CharacterModels, texts: list[str | None]) -> tuple[np.nda
     costs, characters = np.zeros((len(texts), len(models.languages))), np.zeros(len(texts), np.int64)
     if len(words):
         distinct, parts = list(number), []
-        for i in range(0, len(distinct), 100_000):
-            parts.append(models.cost(distinct[i : i + 100_000]))
+        for i in range(0, len(distinct), 20_000):
+            parts.append(models.cost(distinct[i : i + 20_000]))
         cost, length = (np.concatenate(p) for p in zip(*parts, strict=True))
         has = np.flatnonzero(sizes)
         starts = (np.cumsum(sizes) - sizes)[has]
