@@ -35,6 +35,8 @@ def map_batches(
                 yield pa.RecordBatch.from_arrays(
                     [as_array(columns[f.name], f.type) for f in arrow_schema], schema=arrow_schema
                 )
+                del columns
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     return df.mapInArrow(run, schema)
 

@@ -31,7 +31,9 @@ from corolla.llm.rolling import Prefixes, mix
 #: No piece spans two of these units: a word with the spaces before it, or one line break.
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
 #: Units whose lattices a worker keeps for later texts.
-KEPT_UNITS = 150_000
+KEPT_UNITS = 100_000
+#: New units whose lattices are built together; building takes many times the memory of the result.
+UNITS_AT_ONCE = 8_000
 #: Leading bits of a hash that lead to its place in the vocabulary.
 BUCKET_BITS = 20
 #: Size of the texts or pieces that a worker encodes or decodes together.
@@ -125,10 +127,12 @@ class Lattices:
         self.first = np.zeros(0, np.int64)
 
     def add(self, units: set[bytes]) -> None:
-        """Build the lattices of new units together."""
+        """Build the lattices of those units that are new."""
         new = [u for u in units if u not in self.last]
-        if not new:
-            return
+        for i in range(0, len(new), UNITS_AT_ONCE):
+            self._build(new[i : i + UNITS_AT_ONCE])
+
+    def _build(self, new: list[bytes]) -> None:
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         data, unit_end = np.frombuffer(b"".join(new), np.uint8), np.cumsum(sizes)
         unit_begin = np.repeat(unit_end - sizes, sizes)
