@@ -544,3 +544,58 @@ votes AS (
 SELECT specimen_id, decisions,
   (CASE WHEN w0 >= w1 AND w0 >= w2 THEN 0 WHEN w1 >= w2 THEN 1 ELSE 2 END)::INTEGER AS predicted
 FROM votes"""
+
+REPLAYED_ANSWER_SQL = f"""WITH {_LINES}, {_VALID_LINES.replace("checked", "cells_read")}, {_REQUESTS},
+live AS (
+  SELECT c.*, m.file_id
+  FROM checked c LEFT JOIN (SELECT DISTINCT file_id, uploaded_at FROM valid) m
+    ON c.reason IS NULL AND m.uploaded_at <= c.received_at
+  QUALIFY row_number() OVER (PARTITION BY c.request_id ORDER BY m.uploaded_at DESC NULLS LAST, m.file_id DESC) = 1
+),
+nearest AS (
+  SELECT q.request_id, t.label FROM live q JOIN valid t ON t.file_id = q.file_id
+  QUALIFY row_number() OVER (PARTITION BY q.request_id ORDER BY round({_SQ}, 9), t.line_no) = 1
+)
+SELECT l.request_id, CASE WHEN l.reason IS NOT NULL THEN 'rejected' WHEN l.file_id IS NULL THEN 'no_model' ELSE 'ok' END AS status,
+       l.file_id, c.display_name AS predicted
+FROM live l LEFT JOIN nearest n USING (request_id) LEFT JOIN species_classes c ON c.class_index = n.label"""
+
+OUTVOTED_LABEL_SQL = f"""WITH {TRAIN},
+ranked AS (
+  SELECT q.specimen_id, q.label AS own, t.label, round({_SQ}, 9) AS d,
+         row_number() OVER (PARTITION BY q.specimen_id ORDER BY round({_SQ}, 9)) AS place
+  FROM train q JOIN train t ON t.specimen_id <> q.specimen_id
+),
+reach AS (SELECT *, max(d) FILTER (WHERE place = 3) OVER (PARTITION BY specimen_id) AS third FROM ranked),
+votes AS (SELECT specimen_id, own, label, count(*) AS n FROM reach WHERE d <= coalesce(third, d) GROUP BY ALL),
+judged AS (
+  SELECT specimen_id, own AS label, first(label ORDER BY n DESC, label) AS voted, sum(n)::BIGINT AS n_neighbours,
+         coalesce(max(n) FILTER (WHERE label = own), 0) AS n_agree, max(n) FILTER (WHERE label <> own) AS n_other
+  FROM votes GROUP BY specimen_id, own
+)
+SELECT specimen_id, label, voted, n_neighbours, n_agree FROM judged WHERE n_other > n_agree"""
+
+REQUEST_NOVELTY_SQL = f"""WITH {TRAIN}, {TEST}, {_REQUESTS},
+known AS (SELECT q.specimen_id, min(round({_SQ}, 9)) AS d FROM test q, train t GROUP BY q.specimen_id),
+asked AS (SELECT q.request_id, min(round({_SQ}, 9)) AS d FROM checked q, train t WHERE q.reason IS NULL GROUP BY q.request_id)
+SELECT request_id, sqrt(d) AS distance,
+       (1 + (SELECT count(*) FROM known k WHERE k.d >= a.d)) / (1.0 + (SELECT count(*) FROM known)) AS p_value
+FROM asked a"""
+
+
+def _measurements(rows: str, *keys: str) -> str:
+    names = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+    return " UNION ALL ".join(f"SELECT {''.join(k + ', ' for k in keys)}'{n}' AS feature, x{i} AS v FROM {rows}"
+                              for i, n in enumerate(names, 1))
+
+
+FEATURE_DRIFT_SQL = f"""WITH {TRAIN}, {_REQUESTS},
+trained AS ({_measurements("train")}),
+asked AS ({_measurements("(SELECT * FROM checked WHERE reason IS NULL)", "received_at::DATE AS day")}),
+places AS (SELECT feature, v FROM trained UNION SELECT feature, v FROM asked),
+known AS (SELECT p.feature, p.v, count(*) FILTER (WHERE t.v <= p.v) / count(*) AS share
+          FROM places p JOIN trained t USING (feature) GROUP BY p.feature, p.v),
+daily AS (SELECT a.day, p.feature, p.v, count(*) AS n, count(*) FILTER (WHERE a.v <= p.v) / count(*) AS share
+          FROM places p JOIN asked a USING (feature) GROUP BY a.day, p.feature, p.v)
+SELECT d.day, d.feature, any_value(d.n) AS n, max(abs(d.share - k.share)) AS drift
+FROM daily d JOIN known k USING (feature, v) GROUP BY d.day, d.feature"""
