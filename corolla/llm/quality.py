@@ -1,8 +1,8 @@
 """Quality rules on how much of a text repeats itself.
 
 Rolling hashes of runs of words find every duplicated n-gram of several lengths;
-what counts is the share of the text's characters inside them, and inside
-duplicated lines.  Texts are hashed together in groups of about GROUP_BYTES.
+what counts is the share of the text's characters inside their later occurrences,
+and inside those of duplicated lines.  Texts are hashed together in groups of about GROUP_BYTES.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from corolla.llm.rolling import Prefixes, mix
 GROUP_BYTES = 1_000_000
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-#: Highest share of characters inside duplicated n-grams, by n, and inside duplicated lines.
-NGRAM_LIMITS = {5: 0.5, 7: 0.45, 10: 0.4}
-LINE_LIMIT = 0.4
+#: Highest share of characters inside later occurrences of n-grams, by n, and of lines.  In ordinary prose these are mostly under 0.06.
+NGRAM_LIMITS = {5: 0.15, 7: 0.13, 10: 0.1}
+LINE_LIMIT = 0.2
 
 
 def _duplicated(keys: np.ndarray) -> np.ndarray:
@@ -33,6 +33,12 @@ def _duplicated(keys: np.ndarray) -> np.ndarray:
     return twice
 
 
+def _covered(first: np.ndarray, length: int, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in the runs of ``length`` words that begin at ``first``."""
+    change = np.bincount(first, minlength=n + length) - np.bincount(first + length, minlength=n + length)
+    return np.cumsum(change)[:n] > 0
+
+
 def _sums(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(owner, values, n).astype(np.int64)
 
@@ -57,13 +63,16 @@ def measure(data: np.ndarray, starts: np.ndarray, lengths: tuple[int, ...]) -> d
     for length in (3, *lengths):
         first = np.arange(max(0, len(begin) - length + 1))
         first = first[text[first] == text[first + length - 1]]
-        first = first[_duplicated(mix(words.of(first, first + length)) ^ own[text[first]])]
-        change = np.bincount(first, minlength=len(begin) + length) - np.bincount(first + length, minlength=len(begin) + length)
-        covered = np.cumsum(change)[: len(begin)] > 0
+        keys = mix(words.of(first, first + length)) ^ own[text[first]]
+        twice = _duplicated(keys)
+        first, keys = first[twice], keys[twice]
+        covered = _covered(first, length, len(begin))
         if length == 3:
             result["n_repeat_words"] = _sums(covered, text, n)
         else:
+            later = np.delete(first, np.unique(keys, return_index=True)[1])
             result[f"chars_in_repeated_{length}"] = _sums(size * covered, text, n)
+            result[f"chars_in_later_{length}"] = _sums(size * _covered(later, length, len(begin)), text, n)
 
     # lines that hold a word
     breaks = np.union1d(np.flatnonzero(data == 10) + 1, starts)
@@ -92,7 +101,7 @@ def _judge(text_column: str, limits: dict[int, float], line_limit: float, batch:
     characters = np.maximum(found["word_chars"], 1)
     repeats = found["chars_in_repeated_lines"] > line_limit * characters
     for length, limit in limits.items():
-        repeats |= found[f"chars_in_repeated_{length}"] > limit * characters
+        repeats |= found[f"chars_in_later_{length}"] > limit * characters
     failed = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
     return {c: batch.column(c) for c in batch.schema.names} | found | {"base_failed": failed, "kept": ~(failed | repeats)}
 
@@ -104,12 +113,13 @@ def judge_repetition(
 
     base_failed: under 50 words, or over half of the words lie in three-word runs that
     the text has more than once.  kept: neither that, nor too many characters inside
-    repeated n-grams (``limits``, by n) or repeated lines.  A null text has no words
+    n-grams (``limits``, by n) or lines that the text has had before.  For each n,
+    chars_in_repeated_n counts all occurrences and chars_in_later_n those after the first.  A null text has no words
     and fails.  Columns named like the new ones are replaced.
     """
     limits = limits or NGRAM_LIMITS
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-              *(f"chars_in_repeated_{n}" for n in limits), "chars_in_repeated_lines"]
+              *(f"chars_in_{which}_{n}" for n in limits for which in ("repeated", "later")), "chars_in_repeated_lines"]
     docs = docs.drop(*counts, "base_failed", "kept")
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"{c} long" for c in counts]
     return map_batches(

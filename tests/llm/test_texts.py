@@ -94,6 +94,22 @@ def test_repetition_counts_equal_plain_counting(spark, texts):
         assert r.base_failed == (len(words) < 50 or 2 * r.n_repeat_words > len(words))
 
 
+def test_texts_with_repeated_passages_are_dropped(spark):
+    """Invented texts of 200 different words, and a passage or a line of them again."""
+    words = [f"w{i}" for i in range(200)]
+    texts = {
+        "plain": (words, True), "short quote": (words + words[20:30], True),
+        "passage": (words + words[20:60], False), "phrases": (words + [w for i in range(0, 60, 6) for w in [*words[i : i + 5], f"x{i}"]], False),
+    }
+    rows = [(name, " ".join(text)) for name, (text, _) in texts.items()]
+    rows.append(("lines", "\n".join([*words, *(["one two three four"] * 16)])))
+    judged = quality.judge_repetition(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.name: r.kept for r in judged} == {name: kept for name, (_, kept) in texts.items()} | {"lines": False}
+    later = {r.name: r.chars_in_later_5 for r in judged}
+    assert later["passage"] == len("".join(words[20:60])) and later["plain"] == 0
+
+
 def test_windows_found_equal_plain_search(spark):
     item, short = prose(91, 25).upper(), "rare Word"
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", item.lower())
