@@ -40,12 +40,12 @@ def _count_known(known, batch: pa.RecordBatch) -> dict:
     return {"word": list(counts), "n": list(counts.values())}
 
 
-def prefix_index(items: list[tuple[str, str]], frequency: dict[bytes, int], width: int) -> dict[bytes, list]:
+def prefix_index(items: list[tuple[str | None, str]], frequency: dict[bytes, int], width: int) -> dict[bytes, list]:
     """By each window's rarest word: its place in the window, the window and the items that hold it."""
     holders: dict[tuple[bytes, ...], set[str]] = {}
     for item_id, text in items:
         for window in windows_of(words_of(text), width):
-            holders.setdefault(window, set()).add(item_id)
+            holders.setdefault(window, set()).update([] if item_id is None else [item_id])
     index: dict[bytes, list] = {}
     for window, ids in holders.items():
         at = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i], i))
@@ -95,13 +95,14 @@ def contaminated_words(
     """``docs`` with n_words, hits (word spans inside benchmark windows) and items (ids they are from, as sorted strings).
 
     Words are runs of characters other than ASCII punctuation, white space and
-    controls, with A-Z lower-cased.  A null text has no words.  Items without an
-    id or a word are passed over; items that share an id count as one.  Columns
+    controls, with A-Z lower-cased.  A null text has no words.  Items without
+    a word are passed over; those without an id give hits but no entry in items, and
+    items that share an id count as one.  Columns
     named like the new ones are replaced.  The benchmark is searched in blocks of
     about ``items_at_once`` items, so that what is broadcast does not grow with it.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
-    items = items.where("item is not null and text is not null")
+    items = items.where("text is not null")
     blocks = max(1, -(-items.count() // items_at_once))
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     found = docs.withColumns({
@@ -110,7 +111,7 @@ def contaminated_words(
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema)
     share = docs.sparkSession.sparkContext.broadcast
     for block in range(blocks):
-        part = [(r.item, r.text) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()]
+        part = [(r.item, r.text) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
         known = share({w for _, text in part for w in words_of(text)})
         counts = map_batches(texts, partial(_count_known, known), "word binary, n long")
         frequency = {bytes(r.word): r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}

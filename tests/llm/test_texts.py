@@ -111,11 +111,13 @@ def test_texts_with_repeated_passages_are_dropped(spark):
 
 
 def test_windows_found_equal_plain_search(spark):
-    item, short = prose(91, 25).upper(), "rare Word"
+    item, short, unnamed = prose(91, 25).upper(), "rare Word", "passage without any id"
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", item.lower())
-    benchmark = [(1, item), (2, short), (3, None), (None, item), (4, "!?"), (5, item), (5, item), (11, " ".join(words[:10]))]
+    benchmark = [(1, item), (2, short), (3, None), (None, item), (4, "!?"), (5, item), (5, item), (11, " ".join(words[:10])),
+                 (None, unnamed)]
     texts = [prose(1, 30) + "; ".join(words[3:20]) + ". " + prose(2, 9), "a RARE-word, rare", " ".join(words[:9]),
-             None, "", " ".join(words[:10]) * 1, item + " " + item, prose(3, 500)]
+             None, "", " ".join(words[:10]) * 1, item + " " + item, prose(3, 500),
+             f"A {unnamed}, here"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, hits int")
     items = spark.createDataFrame(benchmark, "item_id long, text string")
     for at_once in (50_000, 2):
@@ -124,11 +126,11 @@ def test_windows_found_equal_plain_search(spark):
             hit, ids = set(), set()
             for item_id, t in benchmark:
                 w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
-                for window in [w[i : i + 10] for i in range(max(1, len(w) - 9))] if w and item_id else []:
+                for window in [w[i : i + 10] for i in range(max(1, len(w) - 9))] if w else []:
                     for i in range(len(have) - len(window) + 1):
                         if have[i : i + len(window)] == window:
                             hit |= set(range(i, i + len(window)))
-                            ids.add(str(item_id))
+                            ids |= {str(item_id)} if item_id else set()
             assert (r.n_words, sum(h.end - h.start for h in r.hits), r["items"]) == (len(have), len(hit), sorted(ids))
     assert decontamination.contaminated_words(docs.limit(0), items.limit(0)).count() == 0
 
