@@ -71,15 +71,16 @@ def text_costs(models: CharacterModels, texts: list[str | None]) -> tuple[np.nda
 def learn(labelled: DataFrame, per_language: int = 1000, order: int = 4, refused: float = 0.001) -> LanguageModels | None:
     """Models from (lang, text) rows; None if there is nothing to learn from.
 
-    About ``per_language`` texts of each language, picked by hash, are used: a fifth of
+    About ``per_language`` different texts of each language, picked by hash, are used: a fifth of
     them to calibrate, so that about ``refused`` of the texts of a language lie
     halfway to the limit of rejection.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    different = F.count_distinct(F.xxhash64("text"))
+    share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / different).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(F.broadcast(share), "lang").where(draw < F.col("share")).select(
-        "lang", "text", F.pmod(F.xxhash64(F.reverse("text")), F.lit(5)).alias("part"))
+    sample = labelled.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
+    sample = sample.withColumn("part", F.pmod(F.xxhash64(F.reverse("text")), F.lit(5)))
     counts = map_batches(sample.where("part > 0").select("lang", "text"), partial(_ngrams, order), "lang string, gram string, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:

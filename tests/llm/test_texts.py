@@ -152,6 +152,14 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(train, None).where("lang_pred = 'und' and rejected").count() == train.count()
 
 
+def test_copies_of_a_text_do_not_change_the_language_models(spark):
+    rows = [(lang, prose(i, 30 + i, letters)) for i in range(40) for lang, letters in (("xa", "abcdefgh"), ("xb", "efghijkl"))]
+    once = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    often = language.learn(spark.createDataFrame(rows + rows[:10] * 50, "lang string, text string"))
+    for name in ("typical", "spread", "limit", "sharpness"):
+        np.testing.assert_allclose(getattr(often, name), getattr(once, name), err_msg=name)
+
+
 def test_archives_give_every_page_back(spark, monkeypatch):
     long = prose(5, 400)
     html = [None, "", "short", "short", long, long, long + "é", *(prose(i, 50) for i in range(40))]
