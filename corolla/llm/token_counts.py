@@ -2,14 +2,15 @@
 
 Most of a corpus consists of few distinct pre-tokens.  A table of the most frequent
 ones and their token counts is broadcast; each worker encodes other
-pre-tokens once and keeps what it learned in a cache of limited size.  Nothing
-is shuffled.  Counts equal those of the tokenizer library.
+pre-tokens once and keeps what it learned in a cache of limited size.  Only sums by
+pre-token are shuffled.  Counts equal those of the tokenizer library.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from corolla.llm.arrow import map_batches
 
@@ -37,17 +39,29 @@ class PreTokenizer:
         split = (layout["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         if kinds != ["NFC", "Replace", "Lowercase"] or split.get("behavior") != "Removed" or not split.get("invert"):
             raise ValueError("this vocabulary normalises or splits texts in another way")
+        self.bare = Tokenizer.from_str(json.dumps(layout | {"normalizer": None, "truncation": None, "padding": None}))
         self.split = regex.compile(split["pattern"]["Regex"]).findall
+        self.library_split = Split(Regex(split["pattern"]["Regex"]), "removed", invert=True).pre_tokenize_str
+        #: whether both ways to split take a character for the same kind; they may know different versions of Unicode
+        self.alike = cache(lambda c: self.split(f"a{c}!") == [part for part, _ in self.library_split(f"a{c}!")])
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in layout["added_tokens"]) or r"(?!)").search
 
     def encoded_length(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def pre_token_length(self, pre_token: str) -> int:
+        return len(self.bare.encode(pre_token, add_special_tokens=False).ids)
+
     def pre_tokens(self, text: str) -> list[str] | None:
-        """The text's pre-tokens, or None if the library has to see it whole."""
-        if SIMPLE.match(text).end() < len(text) or self.special(text):
+        """The text's normalised pre-tokens, or None if it has special tokens, which the library has to see in place."""
+        if self.special(text):
             return None
-        return self.split(text.lower())
+        if SIMPLE.match(text).end() == len(text):
+            return self.split(text.lower())
+        text = self.tokenizer.normalizer.normalize_str(text)
+        if all(map(self.alike, set(text))):
+            return self.split(text)
+        return [part for part, _ in self.library_split(text)]
 
 
 class TokenLengths(dict):
@@ -64,23 +78,26 @@ class TokenLengths(dict):
         return length
 
 
-def frequent_lengths(docs: DataFrame, definition: str, text_column: str, entries: int, sample_rows: int) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens among ``sample_rows`` texts; the choice affects speed only."""
+def frequent_lengths(docs: DataFrame, definition: str, text_column: str, entries: int) -> dict[str, int]:
+    """Token counts of the most frequent pre-tokens of all texts; the choice affects speed only."""
+    held: list = []
 
     def count(batch: pa.RecordBatch) -> dict:
-        splitter = PreTokenizer(definition)
+        if not held:
+            held.append(PreTokenizer(definition))
+        splitter = held[0]
         counts = Counter(chain.from_iterable(splitter.pre_tokens(t.as_py()) or () for t in batch.column("text")))
         return {"word": list(counts), "n": list(counts.values())}
 
-    texts = docs.select(F.col(text_column).alias("text")).where("text is not null").limit(sample_rows)
+    texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
     counts = map_batches(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    encoded_length = PreTokenizer(definition).encoded_length
+    encoded_length = PreTokenizer(definition).pre_token_length
     return {r.word: encoded_length(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(entries).collect()}
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, text_column: str = "text",
-    entries: int = 50_000, sample_rows: int = 2_000, cached: int = 500_000,
+    entries: int = 50_000, cached: int = 500_000,
 ) -> DataFrame:
     """``docs`` with n_bytes and n_tokens of each whole text; a null text counts as empty.
 
@@ -91,13 +108,13 @@ def count_tokens(
         definition = file.read()
     docs = docs.drop("n_bytes", "n_tokens")
     tables = docs.sparkSession.sparkContext.broadcast(
-        (definition, frequent_lengths(docs, definition, text_column, entries, sample_rows)))
+        (definition, frequent_lengths(docs, definition, text_column, entries)))
     held: list = []
 
     def run(batch: pa.RecordBatch) -> dict:
         if not held:
             splitter = PreTokenizer(tables.value[0])
-            held.extend((splitter, TokenLengths(tables.value[1], splitter.encoded_length, cached)))
+            held.extend((splitter, TokenLengths(tables.value[1], splitter.pre_token_length, cached)))
         splitter, lengths = held
         tokens = np.zeros(batch.num_rows, np.int64)
         for i, value in enumerate(batch.column(text_column)):

@@ -79,6 +79,25 @@ def test_token_counts_equal_the_library(spark, texts):
         assert r.n_bytes == len((r.text or "").encode())
 
 
+def test_texts_in_any_script_are_counted_by_pre_token():
+    """Invented texts with quotes, other scripts, letters that compose once lower-cased, and characters new to Unicode."""
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        splitter = token_counts.PreTokenizer(file.read())
+    for text in ["“It’s” — 5 €", "ΣΑΣ ΟΔΟΣ", "Привет, мир", "日本語、テキスト", "J\u030c Å e\u0301", "a\u088fb \ua7cec\u0c5c!", "x\u2028y\u3000z"]:
+        parts = splitter.pre_tokens(text)
+        assert parts, text
+        assert sum(map(splitter.pre_token_length, parts)) == len(library.encode(text, add_special_tokens=False).ids), text
+
+
+def test_frequent_pre_tokens_come_from_all_texts(spark):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.range(0, 6000, 1, 1).selectExpr("if(id < 2500, 'early', 'late late') as text")
+    assert list(token_counts.frequent_lengths(docs, definition, "text", 1)) == ["late"]
+
+
 def test_repetition_counts_equal_plain_counting(spark, texts):
     for r in quality.judge_repetition(texts).collect():
         text = r.text or ""
