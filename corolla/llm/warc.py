@@ -61,14 +61,22 @@ def parse_record(record: bytes) -> dict:
             "payload_bytes": int(fields["X-Payload-Length"]), "payload": None if revisit else payload}
 
 
+def dictionary_sample(records: list[bytes]) -> list[bytes]:
+    """First bytes of records from all over the archive, SAMPLE_BYTES at most."""
+    heads = [record[:16_000] for record in records]
+    share = min(1.0, SAMPLE_BYTES / max(1, sum(map(len, heads))))
+    sample, seen, taken = [], 0, 0
+    for head in heads:
+        seen += len(head)
+        if taken + len(head) <= seen * share:
+            sample.append(head)
+            taken += len(head)
+    return sample
+
+
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary from the records' first bytes; of few or alike records, their text itself."""
-    sample, size = [], 0
-    for record in records[:: max(1, len(records) // 1000)]:
-        sample.append(record[:16_000])
-        size += len(sample[-1])
-        if size >= SAMPLE_BYTES:
-            break
+    sample = dictionary_sample(records)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample, level=LEVEL)
     except zstandard.ZstdError:

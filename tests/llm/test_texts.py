@@ -199,3 +199,14 @@ def test_archives_give_every_page_back(spark, monkeypatch):
     empty = shared_folder(spark, "archives")
     warc.write_archives(table.limit(0), empty)
     assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_dictionaries_are_built_from_the_whole_archive():
+    records = [bytes([i // 1000]) * (20_000 if i % 2 else 1000) for i in range(4000)]
+    sample = warc.dictionary_sample(records)
+    sizes = Counter()
+    for head in sample:
+        sizes[head[0]] += len(head)
+    assert sum(sizes.values()) <= warc.SAMPLE_BYTES
+    assert all(abs(sizes[part] - warc.SAMPLE_BYTES / 4) < 20_000 for part in range(4))
+    assert warc.dictionary_sample(records[:3]) == [r[:16_000] for r in records[:3]]
