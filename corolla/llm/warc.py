@@ -11,6 +11,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -27,13 +28,20 @@ LEVEL = 3
 RECORD = "page_id string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
-def record_bytes(page_id: str, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
-    """One WARC/1.1 record; a revisit carries no payload."""
+def record_id(page_id: str, url: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>"
+
+
+def record_bytes(
+    date: str, page_id: str, url: str, payload: bytes, digest: str, refers_to: str | None, refers_to_url: str | None
+) -> bytes:
+    """One WARC/1.1 record; a revisit carries no payload, but names the record that does."""
     revisit = refers_to is not None
     body = b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>",
+        "WARC-Record-ID": record_id(page_id, url),
+        "WARC-Date": date,
         "WARC-Target-URI": url.replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Page-ID": page_id,
@@ -41,6 +49,7 @@ def record_bytes(page_id: str, url: str, payload: bytes, digest: str, refers_to:
     }
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+        fields["WARC-Refers-To"] = record_id(refers_to, refers_to_url)
         fields["X-Refers-To-Page-ID"] = refers_to
     fields["Content-Length"] = str(len(body))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items())
@@ -119,21 +128,24 @@ def write_archives(
     Of pages with equal payloads of at least ``shortest_revisit`` bytes, the one with
     the smallest id holds the payload, and the others refer to it; rows that repeat
     that id hold it too, and so do pages without an id.  A null payload or address counts as empty.
+    Every record is dated with the time of this call.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     pages = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
                          payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     first = pages.where(F.length("payload") >= shortest_revisit).groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "url"))).alias("first"), F.count("*").alias("n"))
+    first = first.where("n > 1").select("digest", F.col("first.id").alias("first"), F.col("first.url").alias("first_url"))
     records = pages.join(first, "digest", "left").select(
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "payload", "digest",
-        F.when(F.col("id") != F.col("first"), F.col("first").cast("string")).alias("refers_to"))
+        F.when(F.col("id") != F.col("first"), F.col("first").cast("string")).alias("refers_to"), "first_url")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for values in zip(*(batch.column(c) for c in ("id", "url", "payload", "digest", "refers_to")), strict=True):
-                held.append(record_bytes(*(v.as_py() for v in values)))
+            for values in zip(*(batch.column(c) for c in ("id", "url", "payload", "digest", "refers_to", "first_url")), strict=True):
+                held.append(record_bytes(date, *(v.as_py() for v in values)))
                 size += len(held[-1])
                 if size >= ARCHIVE_BYTES:
                     yield pa.RecordBatch.from_pydict({"archive": [write_archive(held)[:-1]]})

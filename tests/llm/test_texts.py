@@ -194,8 +194,12 @@ def test_archives_give_every_page_back(spark, monkeypatch):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", "4") if r.page_id == "5" else ("response", None))
         assert r.payload == (None if r.page_id == "5" else payload)
-    first = spark.read.format("binaryFile").load(folder).select("content").first()
-    assert bytes(first.content[:4]) == b"\x5d\x2a\x4d\x18"
+    archives = [bytes(r.content) for r in spark.read.format("binaryFile").load(folder).select("content").collect()]
+    assert all(a[:4] == b"\x5d\x2a\x4d\x18" for a in archives)
+    heads = [r.partition(b"\r\n\r\n")[0].decode() for a in archives for r in warc.read_archive(a)]
+    assert all(re.search(r"^WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r?$", h, re.M) for h in heads)
+    ids = {re.search(r"X-Page-ID: (.*)", h)[1].strip(): re.search(r"WARC-Record-ID: (\S+)", h)[1] for h in heads}
+    assert [re.search(r"WARC-Refers-To: (\S+)", h)[1] for h in heads if "WARC-Type: revisit" in h] == [ids["4"]]
     empty = shared_folder(spark, "archives")
     warc.write_archives(table.limit(0), empty)
     assert warc.read_archives(spark, empty).count() == 0
