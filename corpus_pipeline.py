@@ -39,9 +39,9 @@ def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's sampled pieces, which decode to its text."""
-    coded = pieces.encode(docs, tokenizer_path("piece_bpe_32k.model"), ["doc_id"])
-    return coded.select("doc_id", "lang", "source", "pieces")
+    """Each document's sampled pieces, and whether decoding them gives its text back."""
+    coded = pieces.encode(docs, tokenizer_path("piece_bpe_32k.model"), ["doc_id"], check=True)
+    return coded.select("doc_id", "lang", "source", "pieces", "lossless")
 
 
 STAGES = [

@@ -12,8 +12,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corolla.llm import decontamination, language, pieces, quality, token_counts, warc
 from corolla.llm.storage import shared_folder
 
@@ -50,6 +52,12 @@ def test_pieces_decode_to_the_text_and_repeat(spark, texts):
     assert library.decode(first[20].pieces) == first[20].text
 
 
+def test_last_stage_shows_that_pieces_give_the_text_back(spark, texts):
+    docs = texts.withColumnsRenamed({"lang_pred": "lang"}).withColumn("source", F.lit("own"))
+    coded = corpus_pipeline.encoded(spark, docs, "").collect()
+    assert len(coded) == texts.count() and all(r.lossless for r in coded)
+
+
 def test_sampled_segmentations_follow_their_weights():
     vocab = pieces.Vocabulary(vocabulary("piece_bpe_32k.model"), 1.0)
     word, n = b" then", 20_000
