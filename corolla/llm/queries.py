@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corolla.llm import (
-    decontamination, language, pieces, quality, sharding, simhash, suffix_dedup, token_counts, url_filters, warc)
+    decontamination, language, nearest, pieces, quality, sharding, simhash, suffix_dedup, token_counts, url_filters, warc)
 from corolla.llm.storage import shared_folder
 from corolla.sources.tables import table_path
 
@@ -101,3 +101,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors found nearest to each embedding whose id is divisible by 100."""
+    rows = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    graphs = nearest.build_graphs(rows, "vec_id", "embedding")
+    return nearest.nearest(rows.where("vec_id % 100 = 0"), graphs, "vec_id", "embedding", k=10)
