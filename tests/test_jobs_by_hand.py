@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from corolla.operators.self_match import training_hits
-from corolla.operators.svm import HUBER, huber_hinge
 from corolla.plans import kernel, neighbours, requests, specimens, svm, training
 from corolla.plans.inputs import Inputs
 from corolla.sources.model_store import current_version
@@ -72,6 +71,15 @@ def vote(decisions: np.ndarray) -> np.ndarray:
     return wins.argmax(1)
 
 
+HUBER = 1e-3
+
+
+def huber_hinge(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hinge loss at margins ``t``, quadratic within HUBER of the kink, and its derivative."""
+    z = np.clip(1 - t, 0, HUBER)
+    return z * z / (2 * HUBER) + np.maximum(1 - t - HUBER, 0), -z / HUBER
+
+
 def newton_svm(x: np.ndarray, y: np.ndarray, c: float):
     """The kernel SVM on all its vectors, solved by Newton steps; returns its decision function."""
     points = np.unique(x, axis=0)
@@ -100,8 +108,8 @@ def newton_svm(x: np.ndarray, y: np.ndarray, c: float):
     return lambda q: features(q) @ w
 
 
-def svm_hits(c: float, tested) -> int:
-    x, label = TRAIN
+def svm_hits(c: float, tested, train=TRAIN) -> int:
+    x, label = train
     decisions = []
     for i, j in PAIRS:
         rows = (label == i) | (label == j)
@@ -114,10 +122,10 @@ def fitted_once():
     """All jobs read the same rows here, so each family of models is fitted once."""
     fit, known = svm.fit_svm_family, {}
 
-    def cached(rows, n_classes, cs=(1.0,), folds=1, gamma=None, m=svm.LANDMARKS):
-        key = tuple(cs), folds, gamma, m
+    def cached(rows, n_classes, cs=(1.0,), folds=1, gamma=None, m=svm.MOST_LANDMARKS, fold=None):
+        key = tuple(cs), folds, gamma, m, fold is None
         if key not in known:
-            known[key] = fit(rows, n_classes, cs, folds, gamma, m)
+            known[key] = fit(rows, n_classes, cs, folds, gamma, m, fold)
         return known[key]
 
     with pytest.MonkeyPatch.context() as patch:
@@ -127,8 +135,8 @@ def fitted_once():
 
 def test_fitted_svm_jobs_agree_with_newton_steps(spark, tables, fitted_once):
     fitted = svm.svc_fit(spark, tables).collect()
-    assert [(r.class_i, r.class_j, r.n_support, r.gamma) for r in fitted] == [
-        (i, j, len(np.unique(TRAIN[0], axis=0)), GAMMA) for i, j in PAIRS]
+    assert [(r.class_i, r.class_j, r.gamma) for r in fitted] == [(i, j, GAMMA) for i, j in PAIRS]
+    assert all(0 < r.n_support <= len(np.unique(TRAIN[0], axis=0)) and r.gap < 1e-3 * r.objective for r in fitted)
     # one row may lie on the border
     trained = svm.svc_train_accuracy(spark, tables).first()
     assert trained.n == 90 and abs(trained.n_correct - svm_hits(1.0, TRAIN)) <= 1
@@ -142,6 +150,20 @@ def test_fitted_svm_jobs_agree_with_newton_steps(spark, tables, fitted_once):
     assert both["svc", None] == held_out.n_correct == sum(both.get(("svc", c), 0) for c in range(3))
 
 
+def test_model_selection(spark, tables):
+    found = svm.svc_model_selection(spark, tables).collect()
+    assert [(r.c, r.gamma_rule) for r in found] == [(1.0, "auto"), (2.0, "auto"), (1.0, "scale"), (2.0, "scale")]
+    fold, (x, label) = np.arange(90) % 5, TRAIN
+    for r in found[:2]:
+        parts = [[(x[rows], label[rows]) for rows in (fold == f, fold != f)] for f in range(5)]
+        hits = sum(svm_hits(r.c, tested, train) for tested, train in parts)
+        assert abs(r.cv_accuracy - 100 * hits / 90) <= 100 * 2 / 90
+    best = min(found, key=lambda r: (-r.cv_accuracy, r.c, r.gamma_rule))
+    assert [r for r in found if r.chosen] == [best] == [r for r in found if r.holdout_accuracy is not None]
+    if best.gamma_rule == "auto":
+        assert abs(best.holdout_accuracy - 100 * svm_hits(best.c, HELD_OUT) / 45) <= 100 * 2 / 45
+
+
 def test_notebook_job_describes_fits_and_scores(spark, tables, fitted_once):
     point = tuple(CENTRES[1])
     chances = {r.name: r.probability for r in svm.svc_point_proba(spark, tables, point).collect()}
