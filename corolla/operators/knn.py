@@ -7,8 +7,9 @@ never forms a cross product:
 1. Training rows are folded per distinct vector (and group), keeping only the
    ``k`` lowest keys of each vector, so a vector repeated a billion times
    costs ``k`` rows.  The fold is a map-side partial aggregate.
-2. A sample of the folded vectors, some per leaf, fixes a KD split of space into
-   ``2**depth`` leaves of about ``leaf_size`` vectors each; the exact bounding
+2. Samples of the folded vectors, some per leaf, fix a KD split of space into
+   ``2**depth`` leaves of about ``leaf_size`` vectors each, a few levels at a time and
+   each part of space in a task of its own; the exact bounding
    box of every leaf is then aggregated from the data (one row per leaf).
 3. Phase one: every query meets the training rows of the leaf it falls in
    (a co-grouped equi-join on the leaf) and takes its local top ``k``.  The
@@ -41,9 +42,12 @@ from corolla.session import checkpoint_root, ship_package
 LEAF_SIZE = 1024
 #: Sampled vectors per leaf, so that leaves stay even however many there are.
 SAMPLE_PER_LEAF = 64
+#: Levels of the split tree that one task works out, which bounds its sample.
+LEVELS_PER_TASK = 10
 MAX_GROUP_QUERIES = 25_000
 BLOCK_CELLS = 2_000_000
 _SCALE = 1e9  # distances are compared after rounding to nine decimals
+_FARTHEST = np.finfo(np.float64).max  # stands for all distances too large for a double, which tie
 
 
 @dataclass(frozen=True)
@@ -154,6 +158,33 @@ def build_splits(sample: np.ndarray, depth: int) -> SpatialIndex:
     return SpatialIndex(depth, split_dim, split_val)
 
 
+def _split_space(vectors: DataFrame, n: int, depth: int, fcols: list[str]) -> SpatialIndex:
+    """The KD split of ``n`` vectors into ``2**depth`` leaves; only split values leave the tasks."""
+    index = build_splits(np.zeros((0, len(fcols))), depth)
+    for top in range(0, depth, LEVELS_PER_TASK):
+        levels = min(LEVELS_PER_TASK, depth - top)
+        sample = vectors.sample(fraction=min(1.0, (SAMPLE_PER_LEAF << (top + levels)) / n), seed=17 + top)
+        above = vectors.sparkSession.sparkContext.broadcast(SpatialIndex(top, index.split_dim, index.split_val))
+        split = _subtree_splits(fcols, top, levels)
+        found = with_leaf(sample, above, fcols).groupBy("leaf").applyInPandas(split, "node long, dim int, value double").toPandas()
+        index.split_dim[found["node"]] = found["dim"]
+        index.split_val[found["node"]] = found["value"]
+    return index
+
+
+def _subtree_splits(fcols: list[str], top: int, levels: int):
+    """Pandas function for the sample of one node of level ``top``: the splits of the ``levels`` below."""
+
+    def split(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        inner = build_splits(part[fcols].to_numpy(dtype=np.float64), levels)
+        node = np.arange(1, 1 << levels)
+        level = np.frexp(node)[1] - 1
+        outer = (((1 << top) + int(key[0]) - 1) << level) + node
+        return pd.DataFrame({"node": outer, "dim": inner.split_dim[node], "value": inner.split_val[node]})
+
+    return split
+
+
 def with_leaf(df: DataFrame, tree, fcols: list[str]) -> DataFrame:
     """Add the KD leaf of (fcols) as column ``leaf``; ``tree`` is the broadcast index, so the plan does not grow with it."""
 
@@ -210,7 +241,8 @@ def _local_search(index: SpatialIndex, k: int, dim: int, rule: str | None, route
                 qb = Q[s:s + block]
                 diff = qb[:, None, :] - T[None, :, :]
                 dist2 = np.einsum("ijk,ijk->ij", diff, diff)
-                rkey = np.floor(dist2 * _SCALE + 0.5)
+                with np.errstate(over="ignore"):
+                    rkey = np.minimum(np.floor(dist2 * _SCALE + 0.5), _FARTHEST)
                 if rule == "same":
                     rkey = np.where(qg[s:s + block, None] == tg[None, :], rkey, np.inf)
                 elif rule == "other":
@@ -220,7 +252,8 @@ def _local_search(index: SpatialIndex, k: int, dim: int, rule: str | None, route
                 else:
                     idx = np.argsort(rkey, axis=1, kind="stable")[:, :kk]
                 sel = np.take_along_axis(rkey, idx, axis=1)
-                ok = np.isfinite(sel)
+                ok = np.isfinite(sel)  # rows that the group rule leaves out are at infinity
+                sel = np.where(sel == _FARTHEST, np.inf, sel)
                 n_ok = ok.sum(axis=1)
                 if kk >= k:
                     full = n_ok >= k
@@ -405,16 +438,8 @@ def index_training(
     depth = 0
     while (n_folded >> depth) > leaf_size:
         depth += 1
-    if depth > 0:
-        fraction = min(1.0, (SAMPLE_PER_LEAF << depth) / n_folded)
-        sample_pdf = t.sample(fraction=fraction, seed=17).select(
-            *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)]
-        ).toPandas()
-        index = build_splits(sample_pdf[fcols].to_numpy(dtype=np.float64), depth)
-    else:
-        index = build_splits(np.zeros((0, dim)), 0)
-
     t_flat = t.select("tid", "tid2", "label", "tgrp", *[F.col("features")[i].alias(c) for i, c in enumerate(fcols)])
+    index = _split_space(t_flat.select(*fcols), n_folded, depth, fcols)
     tree = spark.sparkContext.broadcast(index)
     t_leaf = with_leaf(t_flat, tree, fcols).persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -125,3 +125,12 @@ def test_sweep_by_site_adds_up_to_the_sweep(spark, small):
     for k, counts in whole.items():
         assert counts == (sum(r.n for r in sites if r.k == k), sum(r.n_correct for r in sites if r.k == k))
     assert len({(r.site, r.k) for r in sites}) == len(sites) > len(whole)
+
+
+@pytest.mark.parametrize("leaf", [16, 10**6])
+def test_measurements_too_far_away_for_a_distance_tie(spark, leaf):
+    train, _ = _random_case(5, n=800)
+    huge = {"query_id": [1, 2], "features": [[1e160, 1.0, 1.0, 1.0], [-1e308] * 4], "g": [None, None]}
+    t, q = _frames(spark, train, huge)
+    found = knn.nearest_neighbours(t, q, 1, leaf_size=leaf).collect()
+    assert sorted((r.qid, r.tid, r.sq_distance) for r in found) == [(1, min(train["specimen_id"]), float("inf")), (2, min(train["specimen_id"]), float("inf"))]
