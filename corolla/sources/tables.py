@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "species_classes": "class_index int, label string, display_name string",
     "specimens": (
         "specimen_id bigint, sepal_length double, sepal_width double, petal_length double, "
