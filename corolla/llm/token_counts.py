@@ -1,9 +1,9 @@
 """Token counts of whole texts without encoding every word anew.
 
-Most of a corpus consists of few distinct pre-tokens.  A table of the most frequent
-ones and their token counts is broadcast; each worker encodes other
-pre-tokens once and keeps what it learned in a cache of limited size.  Only sums by
-pre-token are shuffled.  Counts equal those of the tokenizer library.
+Most of a corpus consists of few distinct pre-tokens.  A table of frequent ones and
+their token counts, taken from a sample of the texts, is broadcast; each worker encodes other
+pre-tokens once and keeps what it learned in a cache of limited size.  Nothing is
+shuffled.  Counts equal those of the tokenizer library, whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tokenizers.pre_tokenizers import Split
 
 from corolla.llm.arrow import map_batches
 
+SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 4_000
+
 #: Composed letters that lower-case one by one: normalising them needs no library call.
 SIMPLE = regex.compile(r"[\x00-˿]*+")
 
@@ -79,20 +81,18 @@ class TokenLengths(dict):
 
 
 def frequent_lengths(docs: DataFrame, definition: str, text_column: str, entries: int) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens of all texts; the choice affects speed only."""
-    held: list = []
+    """Token counts of frequent pre-tokens; the choice affects speed only.
 
-    def count(batch: pa.RecordBatch) -> dict:
-        if not held:
-            held.append(PreTokenizer(definition))
-        splitter = held[0]
-        counts = Counter(chain.from_iterable(splitter.pre_tokens(t.as_py()) or () for t in batch.column("text")))
-        return {"word": list(counts), "n": list(counts.values())}
-
-    texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
-    counts = map_batches(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    encoded_length = PreTokenizer(definition).pre_token_length
-    return {r.word: encoded_length(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(entries).collect()}
+    They come from ``SAMPLE_TEXTS`` texts drawn from all over the table, and of each from
+    up to ``SAMPLE_CHARS`` characters at a random place, which bounds what reaches the driver.
+    """
+    text = F.col(text_column).cast("string")
+    start = F.floor(F.rand(1) * F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0))).cast("int") + 1
+    parts = docs.where(text.isNotNull()).select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("part"), F.rand(2).alias("drawn"))
+    drawn = parts.orderBy("drawn").limit(SAMPLE_TEXTS).select("part").collect()
+    splitter = PreTokenizer(definition)
+    counts = Counter(chain.from_iterable(splitter.pre_tokens(r.part) or () for r in drawn))
+    return {word: splitter.pre_token_length(word) for word, _ in counts.most_common(entries)}
 
 
 def count_tokens(
