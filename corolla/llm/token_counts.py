@@ -83,13 +83,13 @@ class TokenLengths(dict):
 def frequent_lengths(docs: DataFrame, definition: str, text_column: str, entries: int) -> dict[str, int]:
     """Token counts of frequent pre-tokens; the choice affects speed only.
 
-    They come from ``SAMPLE_TEXTS`` texts drawn from all over the table, and of each from
+    They come from about ``SAMPLE_TEXTS`` texts drawn from all over the table, and of each from
     up to ``SAMPLE_CHARS`` characters at a random place, which bounds what reaches the driver.
     """
     text = F.col(text_column).cast("string")
     start = F.floor(F.rand(1) * F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0))).cast("int") + 1
-    parts = docs.where(text.isNotNull()).select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("part"), F.rand(2).alias("drawn"))
-    drawn = parts.orderBy("drawn").limit(SAMPLE_TEXTS).select("part").collect()
+    drawn = docs.where(text.isNotNull() & (F.rand(2) * docs.count() < SAMPLE_TEXTS))
+    drawn = drawn.select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("part")).collect()
     splitter = PreTokenizer(definition)
     counts = Counter(chain.from_iterable(splitter.pre_tokens(r.part) or () for r in drawn))
     return {word: splitter.pre_token_length(word) for word, _ in counts.most_common(entries)}
