@@ -599,3 +599,13 @@ daily AS (SELECT a.day, p.feature, p.v, count(*) AS n, count(*) FILTER (WHERE a.
           FROM places p JOIN asked a USING (feature) GROUP BY a.day, p.feature, p.v)
 SELECT d.day, d.feature, any_value(d.n) AS n, max(abs(d.share - k.share)) AS drift
 FROM daily d JOIN known k USING (feature, v) GROUP BY d.day, d.feature"""
+
+PLAUSIBLE_CLASS_SQL = f"""WITH {TRAIN}, {TEST}, {_REQUESTS},
+known AS (SELECT q.specimen_id, q.label, min(round({_SQ}, 9)) AS d FROM test q JOIN train t USING (label) GROUP BY ALL),
+asked AS (SELECT q.request_id, t.label, min(round({_SQ}, 9)) AS d
+          FROM checked q, train t WHERE q.reason IS NULL GROUP BY ALL),
+judged AS (SELECT a.request_id, a.label,
+                  20 * (1 + count(k.d) FILTER (WHERE k.d >= a.d)) > 1 + count(k.d) AS plausible
+           FROM asked a LEFT JOIN known k USING (label) GROUP BY ALL)
+SELECT request_id, coalesce(list(display_name ORDER BY class_index) FILTER (WHERE plausible), []) AS classes
+FROM judged JOIN species_classes c ON c.class_index = judged.label GROUP BY request_id"""

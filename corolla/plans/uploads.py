@@ -99,15 +99,20 @@ def upload_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.schema("file_id bigint, line_no int, features array<double>, label int").parquet(f"{out}/clean")
 
 
-def upload_model_holdout_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out accuracy of 1-NN trained on every clean row of the uploaded files."""
-    inputs = Inputs(spark, base_dir)
-    train = clean_upload_rows(inputs)
+def upload_model_predictions(inputs: Inputs, train: DataFrame) -> DataFrame:
+    """(specimen_id, label, predicted) of every valid held-out specimen by 1-NN on rows of uploaded files."""
     test = inputs.holdout(keep=())
     neighbours = nearest_neighbours(
         train, test.withColumnRenamed("specimen_id", "query_id"), 1, train_id="file_id", train_id2="line_no"
     )
-    scored = test.join(neighbours.select(F.col("qid").alias("specimen_id"), F.col("label").alias("predicted")), "specimen_id")
+    return test.join(neighbours.select(F.col("qid").alias("specimen_id"), F.col("label").alias("predicted")), "specimen_id")
+
+
+def upload_model_holdout_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of 1-NN trained on every clean row of the uploaded files."""
+    inputs = Inputs(spark, base_dir)
+    train = clean_upload_rows(inputs)
+    scored = upload_model_predictions(inputs, train)
     acc = scored.agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct")
     )
