@@ -609,3 +609,21 @@ judged AS (SELECT a.request_id, a.label,
            FROM asked a LEFT JOIN known k USING (label) GROUP BY ALL)
 SELECT request_id, coalesce(list(display_name ORDER BY class_index) FILTER (WHERE plausible), []) AS classes
 FROM judged JOIN species_classes c ON c.class_index = judged.label GROUP BY request_id"""
+
+LATE_REQUEST_SQL = f"""WITH {_REQUESTS}
+SELECT first.received_at::DATE AS run_date, sent_at::DATE AS sent_date, count(*) AS n_new,
+       (sum(count(*)) OVER (PARTITION BY sent_at::DATE ORDER BY first.received_at::DATE))::BIGINT AS n_total
+FROM first JOIN checked USING (request_id) WHERE reason IS NULL AND sent_at IS NOT NULL GROUP BY 1, 2"""
+
+MODEL_AGEING_SQL = f"""WITH {TRAIN},
+dated AS (SELECT DISTINCT t.*, date_trunc('month', s.measured_at)::DATE AS month
+          FROM train t JOIN specimens s USING (specimen_id) WHERE s.measured_at IS NOT NULL),
+months AS (SELECT month, (SELECT count(*) FROM dated d WHERE d.month < m.month) AS n_train
+           FROM (SELECT DISTINCT month FROM dated) m),
+answered AS (
+  SELECT m.month AS trained_before, q.month AS tested_month, m.n_train, q.specimen_id, q.label,
+         min({{'d': round({_SQ}, 9), 'id': t.specimen_id, 'label': t.label}}).label AS predicted
+  FROM months m JOIN dated q ON q.month >= m.month JOIN dated t ON t.month < m.month GROUP BY ALL)
+SELECT trained_before, tested_month, n_train, count(*) AS n, count(*) FILTER (WHERE predicted = label) AS n_correct,
+       {_pct("count(*) FILTER (WHERE predicted = label)", "count(*)")} AS accuracy
+FROM answered GROUP BY ALL"""
