@@ -61,10 +61,36 @@ def declared_links(pages: DataFrame, url_column: str, html_column: str) -> DataF
         F.nullif(F.regexp_extract("tag", r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1), F.lit("")),
         F.regexp_extract("tag", r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
     found = found.select("source", target.alias("target")).where("target != ''")
-    return found.select("source", F.when(F.col("target").contains("://"), F.col("target"))
-                        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("source")), "target"))
-                        .otherwise(F.concat(F.regexp_extract("source", r"^[^?#]*/", 0), "target")).alias("target"))
+    return found.select("source", absolute(F.col("source"), F.col("target")).alias("target")).where("target is not null")
+
+
+def absolute(source: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page at ``source``; null for links such as ``mailto:``, which name no page.
+
+    A fragment means the page itself, a target without a scheme is resolved against the page's host and path.
+    """
+    root, path = F.concat(F.lit("http://"), host_of(source)), path_of(source)
+    written = F.regexp_extract(target, r"(?s)^[^?#]*", 0)  # without query and fragment
+    rest = F.substr(target, F.length(written) + 1)
+    folder = F.regexp_extract(path, r"(?s)^.*/", 0)
+    full = F.when(written.startswith("/"), written).when(written == "", path).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), written))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .otherwise(F.concat(root, _without_dots(full), rest)))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` steps have been taken."""
+    def step(taken: Column, name: Column) -> Column:
+        back = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(name == ".", taken).when(name == "..", back).otherwise(F.concat(taken, F.array(name)))
+
+    # a last step to a folder ends in a slash
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
 
 
 def _node(url: Column) -> Column:

@@ -37,6 +37,26 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
     assert parts[2] == ("x.bad.com", "/en/1") and parts[6] == ("bad.com", "") and parts[8] == parts[7] == ("", "")
 
 
+def test_links_are_resolved_as_browsers_do(spark):
+    cases = [
+        ("http://a.org/x/y?q=1", "https://b.net/es/7", "https://b.net/es/7"),
+        ("http://a.org/x/y", "/out?to=http://b.net/es/7", "http://a.org/out?to=http://b.net/es/7"),
+        ("http://a.org/x/y", "out?to=http://b.net/", "http://a.org/x/out?to=http://b.net/"),
+        ("http://C.org", "home.html", "http://c.org/home.html"),
+        ("http://c.org?q=/z/", "home.html#top", "http://c.org/home.html#top"),
+        ("http://a.org/x/y?q=1", "?p=2", "http://a.org/x/y?p=2"),
+        ("http://a.org/x/y", "#part", "http://a.org/x/y#part"),
+        ("http://a.org/x/y", "//b.org/1", "http://b.org/1"),
+        ("http://a.org/x/y/z", "../w", "http://a.org/x/w"),
+        ("http://a.org/x", "../../w/./v", "http://a.org/w/v"),
+        ("http://a.org/x/y/z", "..", "http://a.org/x/"),
+        ("http://a.org/x/", "mailto:me@b.org", None),
+    ]
+    table = spark.createDataFrame([c[:2] for c in cases], "source string, target string")
+    found = table.select(url_filters.absolute(table.source, table.target)).collect()
+    assert [r[0] for r in found] == [c[2] for c in cases]
+
+
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filters.judge_urls(empty, url_filters.rule_table(spark, RULES)).count() == 0
