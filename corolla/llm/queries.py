@@ -64,8 +64,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read(spark, folder, "pages"), archives)
     records = warc.read_archives(spark, archives)
     return records.select(
-        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"))
+        F.col("page_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

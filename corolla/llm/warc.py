@@ -25,6 +25,8 @@ DICTIONARY_FRAME, FILLER_FRAME = 0x184D2A5D, 0x184D2A50
 #: Payload bytes of one archive, and what its dictionary is built from and may take.
 ARCHIVE_BYTES, SAMPLE_BYTES, DICTIONARY_BYTES = 16_000_000, 2_000_000, 64_000
 LEVEL = 3
+#: What a server sends before a page; readers of archives expect it before the payload.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD = "page_id string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -37,7 +39,7 @@ def record_bytes(
 ) -> bytes:
     """One WARC/1.1 record; a revisit carries no payload, but names the record that does."""
     revisit = refers_to is not None
-    body = b"" if revisit else payload
+    body = b"" if revisit else HTTP_HEAD + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id(page_id, url),
@@ -51,6 +53,8 @@ def record_bytes(
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = record_id(refers_to, refers_to_url)
         fields["X-Refers-To-Page-ID"] = refers_to
+    else:
+        fields["Content-Type"] = "application/http; msgtype=response"
     fields["Content-Length"] = str(len(body))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     return head.encode() + b"\r\n" + body + b"\r\n\r\n"
@@ -60,7 +64,7 @@ def parse_record(record: bytes) -> dict:
     """The fields of one record; the digest of a stored payload is taken anew."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])]
+    payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha256(payload).hexdigest() != digest:
