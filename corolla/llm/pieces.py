@@ -30,10 +30,12 @@ from corolla.llm.rolling import Prefixes, mix
 
 #: No piece spans two of these units: a word with the spaces before it, or one line break.
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
-#: Units whose lattices a worker keeps for later texts.
-KEPT_UNITS = 100_000
-#: New units whose lattices are built together; building takes many times the memory of the result.
-UNITS_AT_ONCE = 8_000
+#: Bytes from which a unit is also cut between characters that no piece joins, as in scripts without spaces.
+LONG_UNIT = 48
+#: Units whose lattices a worker keeps for later texts, and the choices in them.
+KEPT_UNITS, KEPT_CHOICES = 100_000, 4_000_000
+#: Bytes of new units whose lattices are built together; building takes many times the memory of the result.
+BUILT_AT_ONCE = 64_000
 #: Leading bits of a hash that lead to its place in the vocabulary.
 BUCKET_BITS = 20
 #: Size of the texts or pieces that a worker encodes or decodes together.
@@ -63,6 +65,8 @@ class Vocabulary:
             for n in range(1, len(piece)):
                 self.known.setdefault(piece[:n], None)
             self.known[piece] = i, -smoothing * math.log(rank + 100.0)
+        #: neighbouring characters within a piece
+        self.joined = {pair for i in plain for pair in pairwise(spelled[i].decode())}
         # the same by hash
         entries = list(self.known)
         ends = np.cumsum(np.fromiter(map(len, entries), np.int64))
@@ -76,6 +80,19 @@ class Vocabulary:
         leading = np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
         self.buckets = np.searchsorted(self.hashes, leading).astype(np.int32)
 
+    def units(self, text: bytes) -> list[bytes]:
+        """The text, with a space before it, in units that no piece spans; none for an empty text."""
+        found = UNIT.findall(b" " + text) if text else []
+        if max(map(len, found), default=0) < LONG_UNIT:
+            return found
+        return list(chain.from_iterable(self._cut(u) if len(u) >= LONG_UNIT else (u,) for u in found))
+
+    def _cut(self, unit: bytes) -> Iterator[bytes]:
+        characters = unit.decode(errors="surrogateescape")
+        cuts = [i for i, pair in enumerate(pairwise(characters), 1) if pair not in self.joined]
+        for begin, end in pairwise([0, *cuts, len(characters)]):
+            yield characters[begin:end].encode(errors="surrogateescape")
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes belong to a piece or the beginning of one, and the entries of those."""
         entry = self.buckets[hashes >> np.uint64(64 - BUCKET_BITS)]
@@ -128,9 +145,16 @@ class Lattices:
 
     def add(self, units: set[bytes]) -> None:
         """Build the lattices of those units that are new."""
-        new = [u for u in units if u not in self.last]
-        for i in range(0, len(new), UNITS_AT_ONCE):
-            self._build(new[i : i + UNITS_AT_ONCE])
+        new, size = [], 0
+        for unit in units:
+            if unit not in self.last:
+                new.append(unit)
+                size += len(unit)
+                if size >= BUILT_AT_ONCE:
+                    self._build(new)
+                    new, size = [], 0
+        if new:
+            self._build(new)
 
     def _build(self, new: list[bytes]) -> None:
         sizes = np.fromiter(map(len, new), np.int64, len(new))
@@ -204,7 +228,7 @@ class Lattices:
 
 def sample(lattices: Lattices, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sampled piece ids of all texts end to end, and where each text's begin."""
-    units = [UNIT.findall(b" " + t) if t else [] for t in texts]
+    units = [lattices.vocabulary.units(t) for t in texts]
     sizes = np.fromiter(map(len, units), np.int64, len(units))
     lattices.add(set(chain.from_iterable(units)))
     place = np.fromiter(map(lattices.last.__getitem__, chain.from_iterable(units)), np.int64, sizes.sum())
@@ -251,7 +275,7 @@ def encode(
         if not held:
             held["all"] = Lattices(vocabulary(model_file, smoothing))
         lattices = held["all"]
-        if len(lattices.last) > KEPT_UNITS:
+        if len(lattices.last) > KEPT_UNITS or len(lattices.bounds) > KEPT_CHOICES:
             lattices.clear()
         column = batch.column(text_column)
         texts = column.cast(pa.binary()).fill_null(b"").to_pylist()

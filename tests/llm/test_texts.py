@@ -79,6 +79,26 @@ def test_sampled_segmentations_follow_their_weights():
         assert abs(drawn[way] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
 
 
+def test_long_units_are_cut_where_no_piece_is(spark):
+    vocab = pieces.Vocabulary(vocabulary("piece_bpe_32k.model"), 1.0)
+    rng = random.Random(1)
+    for characters in ("的一是不了人我在有他", "ἀβγδεζηθ", "thenation", "字\U0001f600é的a"):
+        text = "".join(rng.choices(characters, k=400)).encode()
+        units = vocab.units(text)
+        assert b"".join(units) == b" " + text
+        for a, b in zip(units, units[1:], strict=False):
+            both = a[-40:] + b[:40]
+            at = len(a[-40:])
+            assert not any(vocab.known.get(both[i:j]) for i in range(at) for j in range(at + 1, len(both) + 1))
+
+
+def test_a_long_text_without_spaces(spark):
+    rng = random.Random(2)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(1_000_000))
+    row = pieces.encode(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary("piece_bpe_32k.model"), ["doc_id"], check=True)
+    assert row.select("lossless").first()[0]
+
+
 def test_token_counts_equal_the_library(spark, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
