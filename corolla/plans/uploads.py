@@ -9,13 +9,14 @@ from corolla.functions.numbers import percent_of_counts
 from corolla.operators.knn import nearest_neighbours
 from corolla.operators.self_match import training_hits
 from corolla.plans.inputs import Inputs
-from corolla.session import work_dir
+from corolla.session import checkpoint_root, work_dir
 from corolla.sources.csv_upload import (
     REQUIRED_COLUMNS,
     bound_cells,
     checked_lines,
     data_lines,
     file_lines,
+    file_status,
     first_uploads,
     read_staged_files,
     stage_files,
@@ -44,28 +45,20 @@ def csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad_header.unionByName(bad_count)
 
 
-def _file_status(files: DataFrame) -> DataFrame:
-    lines = file_lines(files)
-    return lines.groupBy("file_id").agg(
-        F.first("usable").alias("usable"),
-        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).cast("int").alias("n_lines"),
-    )
-
-
 def csv_train_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per uploaded file: read it by its header, fit 1-NN on its valid lines and report training accuracy."""
     inputs = Inputs(spark, base_dir)
+    checkpoint_root(spark)
     out = out_dir or work_dir(spark, "csv-train")
     stage_files(inputs.table("upload_files"), f"{out}/files")
     files = read_staged_files(spark, f"{out}/files")
-    checked = checked_lines(files, inputs.vocab)
+    checked = checked_lines(files, inputs.vocab).checkpoint(eager=True)
     checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason").write.mode("overwrite").parquet(
         f"{out}/invalid_lines"
     )
     valid = checked.where(F.col("reason").isNull())
     hits = training_hits(valid, "line_no", "file_id").withColumnRenamed("n", "n_valid")
-    status = _file_status(files)
-    joined = status.join(hits, "file_id", "left")
+    joined = file_status(files).join(hits, "file_id", "left")
     n_valid = F.coalesce(F.col("n_valid"), F.lit(0)).cast("int")
     return joined.select(
         "file_id",
@@ -81,10 +74,10 @@ def clean_upload_rows(inputs: Inputs, quarantine_dir: str | None = None) -> Data
     files = first_uploads(inputs.table("upload_files"))
     checked = checked_lines(files, inputs.vocab)
     if quarantine_dir is not None:
-        lines = file_lines(files)
-        bad_files = lines.where(~F.col("usable") & (F.col("line_no") == 1)).select(
-            "file_id", "line_no", F.lit("bad_header").alias("reason")
-        )
+        checkpoint_root(inputs.spark)
+        checked = checked.checkpoint(eager=True)
+        bad_files = file_status(files).where(~F.col("usable")).select(
+            "file_id", F.lit(1).alias("line_no"), F.lit("bad_header").alias("reason"))
         bad_lines = checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
         bad_files.unionByName(bad_lines).write.mode("overwrite").parquet(quarantine_dir)
     return checked.where(F.col("reason").isNull()).select("file_id", "line_no", "features", "label")

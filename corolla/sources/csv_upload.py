@@ -22,14 +22,14 @@ REQUIRED_COLUMNS = (*MEASUREMENTS, "species")
 
 
 def stage_files(files: DataFrame, folder: str) -> None:
-    """Write every upload's text as its own CSV file under ``folder/file_id=<id>/``."""
+    """Write every upload's text as its own CSV file under ``folder/file_id=<id>/``, with an LF after it."""
     files.select("file_id", F.col("content").alias("value")).write.mode("overwrite").partitionBy("file_id").text(folder)
 
 
 def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_id, content) for every CSV file under ``folder``, one row per whole file."""
+    """(file_id, content) of every file that :func:`stage_files` wrote under ``folder``, without the LF it added."""
     return spark.read.schema("value string, file_id bigint").text(folder, wholetext=True).select(
-        "file_id", F.col("value").alias("content")
+        "file_id", F.left("value", F.length("value") - 1).alias("content")
     )
 
 
@@ -45,10 +45,22 @@ def header_usable(header: Column, required=REQUIRED_COLUMNS) -> Column:
     return cond
 
 
+def split_lines(content: Column) -> Column:
+    return F.split(F.regexp_replace(content, "\r\n", "\n"), "\n", -1)
+
+
+def file_status(files: DataFrame) -> DataFrame:
+    """(file_id, usable, n_lines): whether a file's header is usable, and its non-empty lines after the first."""
+    split = files.select("file_id", split_lines(F.col("content")).alias("lines"))
+    n_filled = F.size(F.filter("lines", lambda line: line != ""))
+    first = F.element_at("lines", 1)
+    return split.select(
+        "file_id", header_usable(F.split(first, ",", -1)).alias("usable"), (n_filled - (first != "").cast("int")).alias("n_lines"))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """(file_id, header, usable, n_header, line_no, line) for every line of every file."""
-    lines = F.split(F.regexp_replace(F.col("content"), "\r\n", "\n"), "\n", -1)
-    split = files.select("file_id", lines.alias("lines"))
+    split = files.select("file_id", split_lines(F.col("content")).alias("lines"))
     with_header = split.select(
         "file_id", F.split(F.element_at("lines", 1), ",", -1).alias("header"), "lines"
     ).select("file_id", "header", header_usable(F.col("header")).alias("usable"), F.size("header").alias("n_header"), "lines")

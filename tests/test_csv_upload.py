@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from corolla.functions.vocabulary import Vocabulary
-from corolla.sources.csv_upload import checked_lines, data_lines, file_lines, first_uploads
+from corolla.sources.csv_upload import (
+    checked_lines, data_lines, file_lines, file_status, first_uploads, read_staged_files, stage_files)
 
 VOCAB = Vocabulary(("A", "B"), ("Alpha", "Beta"))
 
@@ -43,6 +44,17 @@ def test_unusable_header_gives_no_data_lines(spark):
     assert data_lines(lines).where("file_id = 3").count() == 0
 
 
+def test_status_counts_filled_lines(spark):
+    status = {r.file_id: (r.usable, r.n_lines) for r in file_status(_df(spark)).collect()}
+    assert status == {1: (True, 2), 2: (True, 2), 3: (False, 1), 4: (True, 4)}
+
+
+def test_staged_files_keep_their_text(spark, scratch):
+    texts = {1: "a,b\r", 2: "", 3: "a\r\n\n", 4: "a\nb", 5: "\n"}
+    stage_files(spark.createDataFrame(list(texts.items()), "file_id long, content string"), scratch)
+    assert {r.file_id: r.content for r in read_staged_files(spark, scratch).collect()} == texts
+
+
 def test_reuploads_are_skipped(spark):
     df = spark.createDataFrame(
         [(1, "a.csv", "2026-03-02 00:00:00", "x"), (2, "a.csv", "2026-03-01 00:00:00", "x"), (3, "b.csv", "2026-03-01 00:00:00", "y")],
