@@ -9,6 +9,9 @@ An entry shared by more than ``entry_limit`` fingerprints is not paired up.  Its
 fingerprints meet at the 64-bit values that lie half the distance from each
 instead: two are close exactly if they share such a value, so a dense group costs
 a fixed number of rows per fingerprint.
+
+All joins are sort-merge joins.  The index repeats each fingerprint many times and compresses
+well, so Spark would take it for small and gather it in the driver's memory.
 """
 
 from __future__ import annotations
@@ -61,15 +64,17 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, entry_limit: int
         segment = (1 << high) - (1 << low)
         masks += [segment & ~(1 << bit) for bit in range(low, high)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    index = fingerprints.select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("entry", "mask"))
+    # a fixed number of partitions, as few rows become many
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = fingerprints.repartition(partitions, F.xxhash64("fingerprint")).select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("entry", "mask"))
     index = index.select("fingerprint", "entry", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("part"))
     sizes = index.groupBy("entry", "part").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(index.join(sizes, ["entry", "part"]), "signatures")
+    shared = saved(index.join(sizes.hint("merge"), ["entry", "part"]), "signatures")
 
     few = shared.where(F.col("n") <= entry_limit)
     close = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_distance
     pairs = few.alias("x").join(
-        few.alias("y"),
+        few.alias("y").hint("merge"),
         (F.col("x.part") == F.col("y.part")) & (F.col("x.entry") == F.col("y.entry"))
         & (F.col("x.fingerprint") < F.col("y.fingerprint")) & close,
     ).select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
@@ -103,11 +108,11 @@ def near_duplicates(
         texts, partial(_fingerprints, shingle), f"id {id_type}, row_key long, fingerprint long"), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = connected_components(close_pairs(distinct.select("fingerprint"), max_distance, entry_limit))
-    members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    members = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("component"))
     named = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = members.join(named, "component").select("fingerprint", "component", "component_id")
-    return rows.join(groups, "fingerprint").select(
+    groups = members.join(named.hint("merge"), "component").select("fingerprint", "component", "component_id")
+    return rows.join(groups.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_column), "row_key", "fingerprint", "component_id", "component")
 
 

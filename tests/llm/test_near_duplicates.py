@@ -8,7 +8,7 @@ import struct
 import pytest
 import xxhash
 
-from corolla.llm import simhash
+from corolla.llm import components, simhash
 from corolla.llm.components import connected_components
 
 
@@ -73,3 +73,14 @@ def test_groups_of_odd_rows(spark):
     kept = simhash.one_per_group(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 9] and kept.columns == docs.columns
     assert simhash.one_per_group(docs.limit(0)).count() == 0
+
+
+def test_no_join_gathers_a_table_in_the_driver(spark, monkeypatch):
+    plans = []
+    explained = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    for module in (simhash, components):
+        keep = module.saved
+        monkeypatch.setattr(module, "saved", lambda df, name, keep=keep: (explained(df), keep(df, name))[1])
+    docs = spark.createDataFrame([(i, f"some words that all rows share {i % 7}") for i in range(50)], "doc_id long, text string")
+    explained(simhash.near_duplicates(docs))
+    assert "SortMergeJoin" in "".join(plans) and "Broadcast" not in "".join(plans)
