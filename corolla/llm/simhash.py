@@ -122,5 +122,5 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     first = groups.groupBy("component").agg(
         F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), id_column, "row_key")).alias("kept"))
     keyed = with_row_key(docs, id_column, text_column, "_row_key")
-    kept = keyed.join(first.select(F.col("kept.row_key").alias("_row_key")), "_row_key", "left_semi")
+    kept = keyed.join(first.select(F.col("kept.row_key").alias("_row_key")).hint("merge"), "_row_key", "left_semi")
     return kept.dropDuplicates(["_row_key"]).drop("_row_key")

@@ -82,5 +82,5 @@ def test_no_join_gathers_a_table_in_the_driver(spark, monkeypatch):
         keep = module.saved
         monkeypatch.setattr(module, "saved", lambda df, name, keep=keep: (explained(df), keep(df, name))[1])
     docs = spark.createDataFrame([(i, f"some words that all rows share {i % 7}") for i in range(50)], "doc_id long, text string")
-    explained(simhash.near_duplicates(docs))
+    explained(simhash.one_per_group(docs))
     assert "SortMergeJoin" in "".join(plans) and "Broadcast" not in "".join(plans)
