@@ -31,7 +31,7 @@ def tables(spark, small) -> str:
     pages = read(spark, small, "pages")
     pages.union(spark.createDataFrame([(None, "HTTP://Sub.Example.COM/en/x?y", "made up " * 20)], pages.schema)).write.parquet(
         f"{folder}/pages.parquet")
-    os.link(f"{small}/benchmark.parquet", f"{folder}/benchmark.parquet")
+    os.symlink(f"{small}/benchmark.parquet", f"{folder}/benchmark.parquet")
     return folder
 
 

@@ -19,7 +19,7 @@ def test_day_by_day_equals_one_run(spark, small, scratch):
     day, tables = datetime(2026, 5, 1), f"{scratch}/tables"
     os.makedirs(tables)
     for name in ("specimens", "species_classes"):
-        os.link(f"{small}/{name}.parquet", f"{tables}/{name}.parquet")
+        os.symlink(f"{small}/{name}.parquet", f"{tables}/{name}.parquet")
     # requests made up for the test: on time, late, stamped ahead, retried the next day, unstamped, invalid
     body = '{"sepalLength": %s, "sepalWidth": 3, "petalLength": 1.5, "petalWidth": 0.3}'
     hours = [(1, 5, 5), (2, 6, 30), (3, 25, 23), (4, 7, 7), (4, 7, 31), (5, None, 8), (6, 8, 8), (7, 9, 50), (8, 26, 26)]
