@@ -34,8 +34,9 @@ from corolla.llm.storage import saved
 ANCHOR = 40
 #: Windows hashed at a time, so that a very long text needs no more memory than a short one.
 BLOCK = 1 << 18
-#: Bytes of text that one suffix sort takes together.
-SORT_BYTES = 4_000_000
+#: Bytes of text that a step takes together.  It works with many 8-byte numbers per byte, and a worker keeps hash
+#: powers for the longest text it has seen.
+PART_BYTES = 1_000_000
 _INDEX_BITS = np.uint64(20)
 RUN = "row_key long, start long, windows int, lead int, anchor long, content long"
 
@@ -98,8 +99,8 @@ def _cut_spans(width: int):
         if len(ends) == 0:
             return None
         flat = np.empty(ends[-1], np.uint8)
-        for i in range(0, len(ends), 10_000):  # an index per byte is eight times the text
-            part = slice(i, i + 10_000)
+        for i in range(0, len(ends), 1000):  # an index per byte is eight times the text
+            part = slice(i, i + 1000)
             begin, end = ends[i] - length[i], ends[part][-1]
             flat[begin:end] = data[np.arange(begin, end) + np.repeat((start - ends + length)[part], length[part])]
         offsets = np.concatenate([[0], ends]).astype(np.int64)
@@ -148,7 +149,7 @@ def _intervals(run: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _sort_disputed(width: int):
-    """Suffix-sort whole anchor groups, about SORT_BYTES of text at a time."""
+    """Suffix-sort whole anchor groups, about PART_BYTES of text at a time."""
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
@@ -172,7 +173,7 @@ def _sort_disputed(width: int):
             table = pa.Table.from_batches([batch])
             held.append(table)
             size += table.nbytes
-            if size >= SORT_BYTES:
+            if size >= PART_BYTES:
                 together = pa.concat_tables(held)
                 anchors = together.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on
@@ -259,7 +260,7 @@ def remove_repeats(
     texts = docs.select(
         F.xxhash64(id_column, text_column).alias("row_key"), F.struct(*others).alias("row"),
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("body"))
-    runs = map_batches(texts.where(F.length("body") >= width).select("row_key", "body"), _find_runs(width), RUN)
+    runs = map_batches(texts.where(F.length("body") >= width).select("row_key", "body"), _find_runs(width), RUN, PART_BYTES)
     # counts are written before they are joined, so that Spark can split the runs of a frequent anchor
     again = saved(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     runs = saved(runs.join(again, "anchor"), "runs")
@@ -277,7 +278,7 @@ def remove_repeats(
     if (held.agg(F.max("runs")).first()[0] or 0) > group_limit:
         windows = map_batches(
             _spans(texts, disputed.where(F.col("runs") > group_limit), width), _hash_windows(width),
-            "row_key long, start long, first long, second long, copies long")
+            "row_key long, start long, first long, second long, copies long", PART_BYTES)
         twice = windows.groupBy("first", "second").agg(F.sum("copies").alias("n")).where("n > 1")
         marks.append(windows.join(twice, ["first", "second"]).select("row_key", "start", F.lit(1).alias("windows")))
 
@@ -286,11 +287,11 @@ def remove_repeats(
     return map_batches(
         texts.join(per_text, "row_key", "left").drop("row_key"), _apply_marks(width, whole_characters),
         f"row {texts.schema['row'].dataType.simpleString()}, n_bytes long, "
-        "removed array<struct<start: long, end: long>>, kept binary",
+        "removed array<struct<start: long, end: long>>, kept binary", PART_BYTES,
     ).select("row.*", "n_bytes", "removed", "kept")
 
 
 def _spans(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     per_text = runs.groupBy("row_key").agg(
         F.collect_list(F.struct("start", "windows", "lead", "anchor", "copies")).alias("runs"))
-    return map_batches(texts.join(per_text, "row_key"), _cut_spans(width), SPAN)
+    return map_batches(texts.join(per_text, "row_key"), _cut_spans(width), SPAN, PART_BYTES)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corolla.llm import suffix_dedup
@@ -90,3 +92,20 @@ def test_suffix_order_equals_plain_sorting():
             x, y = text[order[k - 1]], text[order[k]]
             n = next((i for i, (a, b) in enumerate(zip(x, y, strict=False)) if a != b), min(len(x), len(y)))
             assert common[k] == (n if group[order[k - 1]] == group[order[k]] else -1)
+
+
+def test_disputed_runs_are_sorted_in_small_parts():
+    rng = np.random.default_rng(5)
+    n, length = 12_000, 260  # pairs of runs that agree in their first 230 bytes
+    text = rng.integers(97, 123, (n // 2, length), np.uint8).repeat(2, axis=0)
+    text[1::2, 230:] = 65
+    runs = pa.RecordBatch.from_pydict({
+        "row_key": pa.array(range(n)), "start": pa.array([0] * n), "windows": pa.array([length - 199] * n, pa.int32()),
+        "lead": pa.array([100] * n, pa.int32()), "anchor": pa.array(np.arange(n) // 2), "copies": pa.array([1] * n),
+        "span": pa.array([row.tobytes() for row in text], pa.binary())})
+    tracemalloc.start()
+    found = pa.Table.from_batches(suffix_dedup._sort_disputed(200)(runs.slice(i, 500) for i in range(0, n, 500)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["windows"].to_pylist() == [31] * n
+    assert peak < 80e6
