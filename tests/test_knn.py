@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -134,3 +136,18 @@ def test_measurements_too_far_away_for_a_distance_tie(spark, leaf):
     t, q = _frames(spark, train, huge)
     found = knn.nearest_neighbours(t, q, 1, leaf_size=leaf).collect()
     assert sorted((r.qid, r.tid, r.sq_distance) for r in found) == [(1, min(train["specimen_id"]), float("inf")), (2, min(train["specimen_id"]), float("inf"))]
+
+
+def test_search_in_a_leaf_takes_little_memory():
+    rng = np.random.default_rng(4)
+    frame = lambda n: pd.DataFrame(rng.uniform(size=(n, 4)), columns=["f0", "f1", "f2", "f3"])
+    queries = frame(5000).assign(qid=range(5000), qid2=0, qgrp="n")
+    train = frame(1000).assign(tid=range(1000), tid2=0, label=0, tgrp="n")
+    search = knn._local_search(knn.build_splits(np.zeros((0, 4)), 0), 1, 4, None, False, False)
+    tracemalloc.start()
+    found = search((0, 0), queries, train)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    apart = ((queries[["f0", "f1", "f2", "f3"]].to_numpy()[:, None] - train[["f0", "f1", "f2", "f3"]].to_numpy()) ** 2).sum(2)
+    assert (found["tid"].to_numpy() == np.floor(apart * 1e9 + 0.5).argmin(1)).all()
+    assert peak < 50e6
